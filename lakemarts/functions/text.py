@@ -122,6 +122,43 @@ def polarity_columns(text: Column | str, lex: Lexicon) -> tuple[Column, Column]:
     return total, count
 
 
+def contribution_array(text_col: Column | str, lex: Lexicon) -> Column:
+    """Array of the polar contributions of ``text_col`` in word order (decimals)."""
+    polar = _map_literal(lex.polar)
+    inten = _map_literal(lex.intensifier)
+    neg = _map_literal(lex.negator)
+    w = words(text_col)
+
+    def contribution(word: Column, i: Column) -> Column:
+        weight = F.try_element_at(polar, word)
+        c = _contribution(
+            weight,
+            F.try_element_at(inten, F.get(w, i - 1)),
+            F.coalesce(F.try_element_at(neg, F.get(w, i - 1)), F.try_element_at(neg, F.get(w, i - 2))),
+        )
+        return F.when(weight.isNotNull(), c)
+
+    return F.coalesce(
+        F.filter(F.transform(w, contribution), lambda x: x.isNotNull()),
+        F.array().cast(f"array<{CONTRIB_TYPE}>"),
+    )
+
+
+def polarity_features(text_col: Column | str, lex: Lexicon) -> dict[str, Column]:
+    """Numeric features of a text under the lexicon: mean polarity, positive and negative
+    mass, and the number of polar words."""
+    parts = contribution_array(text_col, lex)
+    pos = F.aggregate(F.filter(parts, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x.cast("double"))
+    negs = F.aggregate(F.filter(parts, lambda x: x < 0), F.lit(0.0), lambda a, x: a + x.cast("double"))
+    n = F.size(parts).cast("double")
+    return {
+        "lex_polarity": F.when(n > 0, (pos + negs) / n).otherwise(F.lit(0.0)),
+        "lex_positive": pos,
+        "lex_negative": negs,
+        "lex_count": n,
+    }
+
+
 def polarity_from_parts(total: Column, count: Column) -> Column:
     """Mean contribution as a double; 0 when there is none."""
     return F.when(count > 0, total.cast("double") / count).otherwise(F.lit(0.0))
