@@ -9,7 +9,7 @@ words and never contribute. A text with no polar word scores 0.
 Two plans compute the same numbers:
 
 * :func:`polarity_columns` keeps a size-checked lexicon as map literals and scores each row in
-  place with higher-order array functions: no join and no shuffle, whatever the text volume.
+  place with one left fold over its words: no join and no shuffle, whatever the text volume.
 * :func:`polarity_by_join` handles a lexicon too large to inline: words are exploded with
   their two predecessors, joined to the lexicon, and summed back per row.
 
@@ -29,7 +29,7 @@ WORD_PATTERN = "[a-z]+"
 POLAR, INTENSIFIER, NEGATOR = "polar", "intensifier", "negator"
 
 # Lexicons up to this many words are inlined into the plan as map literals.
-MAX_INLINE_LEXICON = 10_000
+MAX_INLINE_LEXICON = 2_000
 
 # Exact types for weights, contributions and their sums.
 WEIGHT_TYPE = "decimal(12,6)"
@@ -96,67 +96,80 @@ def _contribution(weight: Column, intensifier: Column, negator: Column) -> Colum
     return clamped.cast(CONTRIB_TYPE)
 
 
-def polarity_columns(text: Column | str, lex: Lexicon) -> tuple[Column, Column]:
-    """``(sum, count)`` of the polar contributions of ``text`` under an inlined lexicon."""
+def _fold(text_col: Column | str, lex: Lexicon) -> Column:
+    """One left fold over the words of ``text_col``.
+
+    The accumulator carries the two previous words and the running sums, so each word is
+    looked up once and the word array is computed once per row (lambda bodies only see
+    lambda variables). Returns a struct with ``total`` (exact sum of contributions),
+    ``positive`` and ``negative`` (their signed parts, as doubles) and ``n`` (count).
+    """
     polar = _map_literal(lex.polar)
     inten = _map_literal(lex.intensifier)
     neg = _map_literal(lex.negator)
-    w = words(text)
+    zero = F.lit(0).cast(SUM_TYPE)
+    init = F.struct(
+        F.lit(None).cast("string").alias("p1"),
+        F.lit(None).cast("string").alias("p2"),
+        zero.alias("total"),
+        F.lit(0.0).alias("positive"),
+        F.lit(0.0).alias("negative"),
+        F.lit(0).alias("n"),
+    )
 
-    def contribution(word: Column, i: Column) -> Column:
-        prev1 = F.get(w, i - 1)
-        prev2 = F.get(w, i - 2)
+    def step(acc: Column, word: Column) -> Column:
         weight = F.try_element_at(polar, word)
         c = _contribution(
             weight,
-            F.try_element_at(inten, prev1),
-            F.coalesce(F.try_element_at(neg, prev1), F.try_element_at(neg, prev2)),
+            F.try_element_at(inten, acc["p1"]),
+            F.coalesce(F.try_element_at(neg, acc["p1"]), F.try_element_at(neg, acc["p2"])),
+        )
+        hit = weight.isNotNull()
+        cd = c.cast("double")
+        return F.struct(
+            word.alias("p1"),
+            acc["p1"].alias("p2"),
+            F.when(hit, (acc["total"] + c).cast(SUM_TYPE)).otherwise(acc["total"]).alias("total"),
+            F.when(hit & (cd > 0), acc["positive"] + cd).otherwise(acc["positive"]).alias("positive"),
+            F.when(hit & (cd < 0), acc["negative"] + cd).otherwise(acc["negative"]).alias("negative"),
+            F.when(hit, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
         )
-        return F.when(weight.isNotNull(), c)
 
-    parts = F.filter(F.transform(w, contribution), lambda x: x.isNotNull())
-    zero = F.lit(0).cast(SUM_TYPE)
-    total = F.aggregate(parts, zero, lambda acc, x: (acc + x).cast(SUM_TYPE))
-    count = F.coalesce(F.size(parts), F.lit(0))
-    total = F.coalesce(total, zero)
-    return total, count
+    empty = F.array().cast("array<string>")
+    return F.aggregate(F.coalesce(words(text_col), empty), init, step)
 
 
-def contribution_array(text_col: Column | str, lex: Lexicon) -> Column:
-    """Array of the polar contributions of ``text_col`` in word order (decimals)."""
-    polar = _map_literal(lex.polar)
-    inten = _map_literal(lex.intensifier)
-    neg = _map_literal(lex.negator)
-    w = words(text_col)
+def with_fold(df: DataFrame, text_col: str, lex: Lexicon, name: str = "_fold") -> DataFrame:
+    """``df`` plus the fold struct of :func:`_fold` as column ``name``.
 
-    def contribution(word: Column, i: Column) -> Column:
-        weight = F.try_element_at(polar, word)
-        c = _contribution(
-            weight,
-            F.try_element_at(inten, F.get(w, i - 1)),
-            F.coalesce(F.try_element_at(neg, F.get(w, i - 1)), F.try_element_at(neg, F.get(w, i - 2))),
-        )
-        return F.when(weight.isNotNull(), c)
+    Kept as its own column so that later expressions reading several of its fields do not
+    evaluate the fold again.
+    """
+    return df.withColumn(name, _fold(text_col, lex))
 
-    return F.coalesce(
-        F.filter(F.transform(w, contribution), lambda x: x.isNotNull()),
-        F.array().cast(f"array<{CONTRIB_TYPE}>"),
-    )
 
+def polarity_columns(text_col: Column | str, lex: Lexicon) -> tuple[Column, Column]:
+    """``(sum, count)`` of the polar contributions of ``text_col`` under an inlined lexicon.
 
-def polarity_features(text_col: Column | str, lex: Lexicon) -> dict[str, Column]:
-    """Numeric features of a text under the lexicon: mean polarity, positive and negative
-    mass, and the number of polar words."""
-    parts = contribution_array(text_col, lex)
-    pos = F.aggregate(F.filter(parts, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x.cast("double"))
-    negs = F.aggregate(F.filter(parts, lambda x: x < 0), F.lit(0.0), lambda a, x: a + x.cast("double"))
-    n = F.size(parts).cast("double")
-    return {
-        "lex_polarity": F.when(n > 0, (pos + negs) / n).otherwise(F.lit(0.0)),
-        "lex_positive": pos,
-        "lex_negative": negs,
-        "lex_count": n,
-    }
+    Both columns evaluate the fold; prefer :func:`with_fold` when reading several fields.
+    """
+    folded = _fold(text_col, lex)
+    return folded["total"], folded["n"]
+
+
+def polarity_features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
+    """``df`` plus numeric features of a text under the lexicon: mean polarity, positive and
+    negative mass, and the number of polar words."""
+    folded = F.col("_fold")
+    n = folded["n"].cast("double")
+    return with_fold(df, text_col, lex).withColumns(
+        {
+            "lex_polarity": F.when(n > 0, folded["total"].cast("double") / n).otherwise(F.lit(0.0)),
+            "lex_positive": folded["positive"],
+            "lex_negative": folded["negative"],
+            "lex_count": n,
+        }
+    ).drop("_fold")
 
 
 def polarity_from_parts(total: Column, count: Column) -> Column:

@@ -41,7 +41,7 @@ LEXICON_FEATURES = ["lex_polarity", "lex_positive", "lex_negative", "lex_count"]
 
 def _features(df: DataFrame, lex: text.Lexicon) -> DataFrame:
     tokens = F.coalesce(text.words("post_text"), F.array().cast("array<string>"))
-    return df.withColumn("tokens", tokens).withColumns(text.polarity_features("post_text", lex))
+    return text.polarity_features(df.withColumn("tokens", tokens), "post_text", lex)
 
 
 def build_pipeline(num_features: int = 1 << 14, reg: float = 0.0, use_words: bool = False) -> Pipeline:

@@ -27,8 +27,10 @@ def score_parts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text
     """
     lex = text.collect_lexicon(lexicon)
     if lex is not None:
-        total, count = text.polarity_columns(text_col, lex)
-        return posts.withColumns({"_pol_sum": total, "_pol_n": count})
+        folded = text.with_fold(posts, text_col, lex, "_fold")
+        return folded.withColumns(
+            {"_pol_sum": F.col("_fold.total"), "_pol_n": F.col("_fold.n")}
+        ).drop("_fold")
     keyed = posts.withColumn("_row", F.monotonically_increasing_id())
     return text.polarity_by_join(keyed, text_col, lexicon, "_row").drop("_row")
 
