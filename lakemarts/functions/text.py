@@ -13,8 +13,8 @@ Two plans compute the same numbers:
 * :func:`polarity_by_join` handles a lexicon too large to inline: words are exploded with
   their two predecessors, joined to the lexicon, and summed back per row.
 
-Contributions are summed as exact decimals, so the order of summation cannot move a post
-across the label thresholds.
+Scores are summed in doubles; labels are exact, because rows whose mean lies within 1e-9 of
+a threshold are summed again as decimals, so summation order cannot move a post across one.
 """
 
 from __future__ import annotations
@@ -96,42 +96,63 @@ def _contribution(weight: Column, intensifier: Column, negator: Column) -> Colum
     return clamped.cast(CONTRIB_TYPE)
 
 
-def _fold(text_col: Column | str, lex: Lexicon) -> Column:
+def _double_map(entries: dict) -> Column:
+    if not entries:
+        return F.create_map().cast("map<string,double>")
+    keys = F.array(*[F.lit(k) for k in entries])
+    values = F.array(*[F.lit(float(v)) for v in entries.values()])
+    return F.map_from_arrays(keys, values)
+
+
+def _fold(text_col: Column | str, lex: Lexicon, exact: bool = False) -> Column:
     """One left fold over the words of ``text_col``.
 
     The accumulator carries the two previous words and the running sums, so each word is
     looked up once and the word array is computed once per row (lambda bodies only see
-    lambda variables). Returns a struct with ``total`` (exact sum of contributions),
-    ``positive`` and ``negative`` (their signed parts, as doubles) and ``n`` (count).
+    lambda variables; Spark evaluates them without code generation, so this matters).
+    Returns a struct with ``total`` (sum of contributions), ``positive`` and ``negative``
+    (its signed parts) and ``n`` (count of polar words). With ``exact`` the sums are
+    decimals, otherwise doubles (several times faster).
     """
-    polar = _map_literal(lex.polar)
-    inten = _map_literal(lex.intensifier)
-    neg = _map_literal(lex.negator)
-    zero = F.lit(0).cast(SUM_TYPE)
+    if exact:
+        polar, inten, neg = (_map_literal(m) for m in (lex.polar, lex.intensifier, lex.negator))
+        zero, one = F.lit(0).cast(SUM_TYPE), F.lit(1).cast(WEIGHT_TYPE)
+    else:
+        polar, inten, neg = (_double_map(m) for m in (lex.polar, lex.intensifier, lex.negator))
+        zero, one = F.lit(0.0), F.lit(1.0)
     init = F.struct(
         F.lit(None).cast("string").alias("p1"),
         F.lit(None).cast("string").alias("p2"),
         zero.alias("total"),
-        F.lit(0.0).alias("positive"),
-        F.lit(0.0).alias("negative"),
+        zero.alias("positive"),
+        zero.alias("negative"),
         F.lit(0).alias("n"),
     )
 
     def step(acc: Column, word: Column) -> Column:
         weight = F.try_element_at(polar, word)
-        c = _contribution(
-            weight,
-            F.try_element_at(inten, acc["p1"]),
-            F.coalesce(F.try_element_at(neg, acc["p1"]), F.try_element_at(neg, acc["p2"])),
+        product = (
+            weight
+            * F.coalesce(F.try_element_at(inten, acc["p1"]), one)
+            * F.coalesce(F.try_element_at(neg, acc["p1"]), F.try_element_at(neg, acc["p2"]), one)
         )
+        c = F.greatest(F.least(product, one), -one)
+        if exact:
+            c = c.cast(CONTRIB_TYPE)
+
+        def add(field, cond):
+            total = acc[field] + c
+            if exact:
+                total = total.cast(SUM_TYPE)
+            return F.when(cond, total).otherwise(acc[field]).alias(field)
+
         hit = weight.isNotNull()
-        cd = c.cast("double")
         return F.struct(
             word.alias("p1"),
             acc["p1"].alias("p2"),
-            F.when(hit, (acc["total"] + c).cast(SUM_TYPE)).otherwise(acc["total"]).alias("total"),
-            F.when(hit & (cd > 0), acc["positive"] + cd).otherwise(acc["positive"]).alias("positive"),
-            F.when(hit & (cd < 0), acc["negative"] + cd).otherwise(acc["negative"]).alias("negative"),
+            add("total", hit),
+            add("positive", hit & (c > 0)),
+            add("negative", hit & (c < 0)),
             F.when(hit, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
         )
 
@@ -139,22 +160,44 @@ def _fold(text_col: Column | str, lex: Lexicon) -> Column:
     return F.aggregate(F.coalesce(words(text_col), empty), init, step)
 
 
-def with_fold(df: DataFrame, text_col: str, lex: Lexicon, name: str = "_fold") -> DataFrame:
-    """``df`` plus the fold struct of :func:`_fold` as column ``name``.
+def polarity_columns(text_col: Column | str, lex: Lexicon) -> tuple[Column, Column]:
+    """``(sum, count)`` of the polar contributions of ``text_col``, summed exactly."""
+    folded = _fold(text_col, lex, exact=True)
+    return folded["total"], folded["n"]
 
-    Kept as its own column so that later expressions reading several of its fields do not
-    evaluate the fold again.
-    """
-    return df.withColumn(name, _fold(text_col, lex))
 
+# Scores this close to a label threshold are re-derived with exact decimal arithmetic.
+NEAR_THRESHOLD = 1e-9
 
-def polarity_columns(text_col: Column | str, lex: Lexicon) -> tuple[Column, Column]:
-    """``(sum, count)`` of the polar contributions of ``text_col`` under an inlined lexicon.
 
-    Both columns evaluate the fold; prefer :func:`with_fold` when reading several fields.
+def score(
+    df: DataFrame,
+    text_col: str,
+    lex: Lexicon,
+    polarity: str | None = "polarity",
+    label: str | None = "sentiment",
+    threshold: float = 0.1,
+) -> DataFrame:
+    """Add the mean polarity and/or the POSITIVE / NEGATIVE / NEUTRAL label of ``text_col``.
+
+    The fold runs in doubles. A label is exact: rows whose mean lies within
+    :data:`NEAR_THRESHOLD` of a threshold are folded again in decimals, so summation
+    order can never move a post across a threshold.
     """
-    folded = _fold(text_col, lex)
-    return folded["total"], folded["n"]
+    folded = df.withColumn("_fold", _fold(text_col, lex))
+    n = F.col("_fold.n")
+    mean = F.when(n > 0, F.col("_fold.total") / n).otherwise(F.lit(0.0))
+    cols = {}
+    if polarity:
+        cols[polarity] = mean
+    if label:
+        exact = _fold(text_col, lex, exact=True)
+        near = (n > 0) & (
+            (F.abs(mean - threshold) < NEAR_THRESHOLD) | (F.abs(mean + threshold) < NEAR_THRESHOLD)
+        )
+        fast = F.when(mean > threshold, "POSITIVE").when(mean < -threshold, "NEGATIVE").otherwise("NEUTRAL")
+        cols[label] = F.when(near, sentiment_from_parts(exact["total"], exact["n"], threshold)).otherwise(fast)
+    return folded.withColumns(cols).drop("_fold")
 
 
 def polarity_features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
@@ -162,9 +205,9 @@ def polarity_features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
     negative mass, and the number of polar words."""
     folded = F.col("_fold")
     n = folded["n"].cast("double")
-    return with_fold(df, text_col, lex).withColumns(
+    return df.withColumn("_fold", _fold(text_col, lex)).withColumns(
         {
-            "lex_polarity": F.when(n > 0, folded["total"].cast("double") / n).otherwise(F.lit(0.0)),
+            "lex_polarity": F.when(n > 0, folded["total"] / n).otherwise(F.lit(0.0)),
             "lex_positive": folded["positive"],
             "lex_negative": folded["negative"],
             "lex_count": n,
@@ -178,7 +221,7 @@ def polarity_from_parts(total: Column, count: Column) -> Column:
 
 
 def sentiment_from_parts(total: Column, count: Column, threshold: float = 0.1) -> Column:
-    """Label from the exact sum: mean > t  <=>  sum > t * count (count > 0)."""
+    """Label from an exact sum: mean > t  <=>  sum > t * count (count > 0)."""
     t = F.lit(Decimal(repr(threshold))).cast(WEIGHT_TYPE)
     bound = (t * count).cast(SUM_TYPE)
     return (

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemarts.functions import rules, text
+from lakemarts.functions import rules
 from lakemarts.operators import billing, inventory, lending, sentiment
 
 HEALTHCARE, BANKING, SOCIAL_MEDIA, HEALTHCARE_BILLING = (
@@ -165,13 +165,7 @@ def common_records(
                  "loan_purpose", "bank", "state", "tenure_months", "loan_amount", None,
                  "risk_band")
     )
-    scored = sentiment.score_parts(posts, lexicon)
-    soc = scored.withColumns(
-        {
-            "_pol": text.polarity_from_parts(F.col("_pol_sum"), F.col("_pol_n")),
-            "_sent": text.sentiment_from_parts(F.col("_pol_sum"), F.col("_pol_n")),
-        }
-    ).select(
+    soc = sentiment.score_posts(posts, lexicon, "_pol", "_sent").select(
         *_record(SOCIAL_MEDIA, "post_id", sentiment.utc_day("posted_at"), "post_id", "brand",
                  "platform", "city", "user_name", None, "_pol", None, "_sent")
     )

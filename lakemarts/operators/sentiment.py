@@ -19,37 +19,51 @@ def utc_day(ts="posted_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def score_parts(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
-    """``posts`` plus ``_pol_sum`` (exact sum of contributions) and ``_pol_n`` (their count).
+def balance(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the session has cores.
 
-    A lexicon of bounded size is inlined and each row is scored where it lies; a larger one
-    is joined word by word (see :mod:`lakemarts.functions.text`).
+    Used before CPU-heavy per-row work. A scan of few large files can yield fewer
+    partitions than cores; on a cluster reading many files this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def score_posts(
+    posts: DataFrame,
+    lexicon: DataFrame,
+    polarity: str | None = "polarity",
+    label: str | None = "sentiment",
+    text_col: str = "post_text",
+) -> DataFrame:
+    """``posts`` plus a ``polarity`` and/or ``label`` column from the word list.
+
+    A lexicon of bounded size is inlined and each row is scored where it lies (see
+    :func:`lakemarts.functions.text.score`); a larger one is joined word by word.
     """
     lex = text.collect_lexicon(lexicon)
     if lex is not None:
-        folded = text.with_fold(posts, text_col, lex, "_fold")
-        return folded.withColumns(
-            {"_pol_sum": F.col("_fold.total"), "_pol_n": F.col("_fold.n")}
-        ).drop("_fold")
+        return text.score(balance(posts), text_col, lex, polarity, label, rules.SENTIMENT_THRESHOLD)
     keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    return text.polarity_by_join(keyed, text_col, lexicon, "_row").drop("_row")
+    scored = text.polarity_by_join(keyed, text_col, lexicon, "_row").drop("_row")
+    cols = {}
+    if polarity:
+        cols[polarity] = text.polarity_from_parts(F.col("_pol_sum"), F.col("_pol_n"))
+    if label:
+        cols[label] = text.sentiment_from_parts(F.col("_pol_sum"), F.col("_pol_n"), rules.SENTIMENT_THRESHOLD)
+    return scored.withColumns(cols).drop("_pol_sum", "_pol_n")
 
 
 def with_polarity(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
     """``posts`` plus ``polarity`` in [-1, 1]."""
-    scored = score_parts(posts, lexicon, text_col)
-    return scored.withColumn(
-        "polarity", text.polarity_from_parts(F.col("_pol_sum"), F.col("_pol_n"))
-    ).drop("_pol_sum", "_pol_n")
+    return score_posts(posts, lexicon, "polarity", None, text_col)
 
 
 def post_sentiment(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
     """Every post row, unchanged, plus ``sentiment``; the score itself is not kept."""
-    scored = score_parts(posts, lexicon, text_col)
-    return scored.withColumn(
-        "sentiment",
-        text.sentiment_from_parts(F.col("_pol_sum"), F.col("_pol_n"), rules.SENTIMENT_THRESHOLD),
-    ).drop("_pol_sum", "_pol_n")
+    return score_posts(posts, lexicon, None, "sentiment", text_col)
 
 
 def post_polarity(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

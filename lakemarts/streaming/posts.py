@@ -18,9 +18,7 @@ def _label(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
     lex = text.collect_lexicon(lexicon)
     if lex is None:
         raise ValueError("the streaming scorer needs a lexicon small enough to inline")
-    folded = text.with_fold(stream, "post_text", lex, "_fold")
-    label = text.sentiment_from_parts(F.col("_fold.total"), F.col("_fold.n"), rules.SENTIMENT_THRESHOLD)
-    return folded.withColumn("sentiment", label).drop("_fold")
+    return text.score(stream, "post_text", lex, None, "sentiment", rules.SENTIMENT_THRESHOLD)
 
 
 def labelled_first_deliveries(spark: SparkSession, source_dir: str, lexicon: DataFrame) -> DataFrame:
