@@ -10,8 +10,8 @@ Posts are reduced to the set of their a-z words (lower-cased); only sets of at l
    with exact integer arithmetic (so every returned pair truly qualifies):
 
    * ``"lsh"`` (default): MinHash signatures cut into bands (Broder 1997; Indyk and
-     Motwani 1998). Classes sharing a band bucket are candidates. With 25 bands of 6
-     hashes a pair at exactly the threshold 0.8 is missed with probability about 5e-4,
+     Motwani 1998). Classes sharing a band bucket are candidates. With 20 bands of 5
+     hashes a pair at exactly the threshold 0.8 is missed with probability about 4e-4,
      less the more similar it is. Works whatever the vocabulary.
    * ``"prefix"``: exact prefix filtering. Tokens are ordered rarest first, and two sets
      with Jaccard >= t must share a token among the first ``|A| - ceil(t|A|) + 1`` of each
@@ -47,7 +47,9 @@ def distinct_post_words(posts: DataFrame, min_words: int = 5) -> DataFrame:
 
     Repeated deliveries collapse to one row per ``post_id`` (the earliest delivery with text).
     """
-    first = posts.groupBy("post_id").agg(
+    from lakemarts.operators.sentiment import balance
+
+    first = balance(posts.select("post_id", "post_text", "ingested_at")).groupBy("post_id").agg(
         F.min_by("post_text", F.struct(F.col("post_text").isNull(), F.col("ingested_at"))).alias("post_text")
     )
     sets = first.select("post_id", text.distinct_words("post_text").alias("words"))
@@ -85,23 +87,55 @@ def _prefix_candidates(classes: DataFrame, num: int, den: int) -> DataFrame:
     return a.join(b, "token").select("class_a", "n_a", "class_b", "n_b")
 
 
-def minhash(words, num_hashes: int, seed: int = 17):
-    """MinHash signature of a word array: for each of ``num_hashes`` hash functions, the
-    smallest 64-bit hash over the words (computed in place, no shuffle)."""
+MERSENNE_31 = (1 << 31) - 1
+
+
+def _coefficients(num_hashes: int, seed: int) -> tuple[list[int], list[int]]:
+    """Multipliers in [1, p) and offsets in [0, p) for the universal hash family mod p."""
+    import random
+
+    rng = random.Random(seed)
+    a = [rng.randrange(1, MERSENNE_31) for _ in range(num_hashes)]
+    b = [rng.randrange(0, MERSENNE_31) for _ in range(num_hashes)]
+    return a, b
+
+
+def word_hashes(words, seed: int = 17):
+    """Each word hashed once to an integer in [0, p), p = 2^31 - 1."""
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(MERSENNE_31)))
+
+
+def minhash(hashes, num_hashes: int, seed: int = 17):
+    """MinHash signature from an array of word hashes (see :func:`word_hashes`).
+
+    Hash function i is ``(a_i * x + b_i) mod p`` with a_i, b_i below p (a universal family,
+    Carter and Wegman 1979), so no step can overflow a 64-bit integer. The signature holds,
+    per function, the minimum over the words. ``hashes`` should be a column reference: an
+    expression here would be evaluated again for every hash function.
+    """
+    a, b = _coefficients(num_hashes, seed)
+    av = F.array(*[F.lit(v).cast("long") for v in a])
+    bv = F.array(*[F.lit(v).cast("long") for v in b])
     return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(w, i, F.lit(seed)))),
+        F.sequence(F.lit(1), F.lit(num_hashes)),
+        lambda i: F.array_min(
+            F.transform(hashes, lambda h: F.pmod(F.element_at(av, i) * h + F.element_at(bv, i), F.lit(MERSENNE_31)))
+        ),
     )
 
 
 def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
-    sig = minhash(F.col("words"), bands * rows, seed)
+    # the persisted word hashes keep the signature from re-hashing words per function
+    hashed = classes.select("class_id", "n_words", word_hashes(F.col("words"), seed).alias("_x")).persist()
+    sig = minhash(F.col("_x"), bands * rows, seed)
     bucket = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(F.slice(F.col("_sig"), j * rows + 1, F.lit(rows))),
     )
-    keyed = classes.select("class_id", "n_words", sig.alias("_sig")).select(
-        "class_id", "n_words", F.posexplode(bucket).alias("band", "bucket")
+    keyed = (
+        hashed.select("class_id", "n_words", sig.alias("_sig"))
+        .select("class_id", "n_words", F.posexplode(bucket).alias("band", "bucket"))
+        .persist()
     )
     a = keyed.select("band", "bucket", F.col("class_id").alias("class_a"), F.col("n_words").alias("n_a"))
     b = keyed.select("band", "bucket", F.col("class_id").alias("class_b"), F.col("n_words").alias("n_b"))
@@ -109,7 +143,7 @@ def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> Dat
 
 
 def similar_classes(
-    classes: DataFrame, threshold=0.8, method: str = "lsh", bands: int = 25, rows: int = 6, seed: int = 17
+    classes: DataFrame, threshold=0.8, method: str = "lsh", bands: int = 20, rows: int = 5, seed: int = 17
 ) -> DataFrame:
     """``(class_a, class_b, inter, union)`` for class pairs ``a < b`` with Jaccard >= threshold."""
     t = _frac(threshold)
