@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.operators.records import union_all
 from lakemarts.schemas import require_columns
-from lakemarts.session import join_path
+from lakemarts.session import join_path, run_concurrently
 
 # Key column of each source table.
 KEYS = {
@@ -106,21 +106,25 @@ def passing_rows(name: str, flagged: DataFrame, data_cols: list[str]) -> DataFra
 def source_validation(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Validate the source tables, write quarantine and passing rows, and count failures.
 
-    Writes ``<out_dir>/quarantine`` (all failing rows of all tables, partitioned by table)
-    and ``<out_dir>/passed/<table>``. Returns ``(table_name, check_name, failed)`` for every
-    applicable check, zero counts included, read back from what was written.
+    Writes ``<out_dir>/quarantine/table_name=<table>`` (failing rows) and
+    ``<out_dir>/passed/<table>``; tables are validated concurrently. Returns
+    ``(table_name, check_name, failed)`` for every applicable check, zero counts included,
+    read back from what was written.
     """
     quarantine_path = join_path(out_dir, "quarantine")
-    parts = []
-    for name, df in tables.items():
-        flagged = flag_table(name, df, tables)
-        flagged = flagged.persist()
-        parts.append(quarantine_rows(name, flagged, df.columns))
-        passing_rows(name, flagged, df.columns).write.mode("overwrite").parquet(
-            join_path(out_dir, "passed", name)
+
+    def validate(name: str, df: DataFrame) -> None:
+        flagged = flag_table(name, df, tables).persist()
+        passing_rows(name, flagged, df.columns).write.mode("overwrite").parquet(join_path(out_dir, "passed", name))
+        quarantine_rows(name, flagged, df.columns).drop("table_name").write.mode("overwrite").parquet(
+            join_path(quarantine_path, f"table_name={name}")
         )
         flagged.unpersist()
-    union_all(parts).write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
+
+    for name, df in tables.items():
+        key = KEYS[name]
+        require_columns(df, [key] + ([REFERENCES[name][0]] if name in REFERENCES else []), name)
+    run_concurrently([lambda n=n, d=d: validate(n, d) for n, d in tables.items()])
     written = spark.read.parquet(quarantine_path)
     counts = written.groupBy("table_name", "check_name").agg(F.sum("copies").alias("failed"))
     checks = spark.createDataFrame(applicable_checks(tables), "table_name string, check_name string")
@@ -139,12 +143,15 @@ def dedup_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def raw_dedup(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write a deduplicated copy of each table to ``<out_dir>/<table>``; report rows in and out."""
-    rows = []
-    for name, df in tables.items():
+    """Write a deduplicated copy of each table to ``<out_dir>/<table>`` (tables run
+    concurrently); report rows in and out."""
+
+    def dedup(name: str, df: DataFrame) -> tuple[str, DataFrame, DataFrame]:
         path = join_path(out_dir, name)
         dedup_table(name, df).write.mode("overwrite").parquet(path)
-        rows.append((name, df, spark.read.parquet(path)))
+        return name, df, spark.read.parquet(path)
+
+    rows = run_concurrently([lambda n=n, d=d: dedup(n, d) for n, d in tables.items()])
     counted = union_all(
         [
             src.agg(F.count(F.lit(1)).alias("rows_in")).select(

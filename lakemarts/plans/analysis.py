@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.operators import billing, inventory, lending, records, sentiment
-from lakemarts.session import join_path, work_dir
+from lakemarts.session import join_path, run_concurrently, work_dir
 from lakemarts.sources.lake import RESULTS_ZONE, read_table, write_table
 from lakemarts.sources.tables import read_source
 
@@ -126,14 +126,20 @@ def analyse_posts(spark, posts, lexicon, lake_root: str, fmt="parquet", out=None
 
 
 def analyse(spark: SparkSession, tables: dict[str, DataFrame], lake_root: str, fmt: str = "parquet") -> AnalysisOutput:
-    """Run all four parts over ``tables`` (the seven sources plus the lexicon)."""
+    """Run all four parts over ``tables`` (the seven sources plus the lexicon), concurrently."""
     out = AnalysisOutput()
-    analyse_inventory(spark, tables["medicines"], lake_root, fmt, out)
-    analyse_billing(spark, tables["hospital_bills"], tables["insurance_claims"], lake_root, fmt, out)
-    analyse_loans(
-        spark, tables["loan_applicants"], tables["loan_details"], tables["loan_history"], lake_root, fmt, out
+    t = tables
+    run_concurrently(
+        [
+            lambda: analyse_inventory(spark, t["medicines"], lake_root, fmt, out),
+            lambda: analyse_billing(spark, t["hospital_bills"], t["insurance_claims"], lake_root, fmt, out),
+            lambda: analyse_loans(
+                spark, t["loan_applicants"], t["loan_details"], t["loan_history"], lake_root, fmt, out
+            ),
+            lambda: analyse_posts(spark, t["social_posts"], t["sentiment_lexicon"], lake_root, fmt, out),
+        ]
     )
-    analyse_posts(spark, tables["social_posts"], tables["sentiment_lexicon"], lake_root, fmt, out)
+    out.results = {r: out.results[r] for r in RESULTS}
     out.reports.update(
         _write_reports(
             spark,

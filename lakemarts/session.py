@@ -96,4 +96,31 @@ __all__ = [
     "join_path",
     "local_path",
     "is_local_fs",
+    "run_concurrently",
 ]
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from a few driver threads and return their results.
+
+    Spark schedules jobs submitted from different threads side by side, so several small
+    per-table jobs share the cluster instead of running one after another. The first
+    failure is raised once every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        results, errors = [], []
+        for f in futures:
+            try:
+                results.append(f.result())
+            except Exception as exc:
+                errors.append(exc)
+                results.append(None)
+    if errors:
+        raise errors[0]
+    return results

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from lakemarts.session import join_path
+from lakemarts.session import join_path, run_concurrently
 
 RAW_ZONE = "raw"
 RESULTS_ZONE = "results"
@@ -125,19 +125,19 @@ def snapshot_ingest(
 ) -> DataFrame:
     """Land each source table whole under its raw-zone domain folder.
 
-    Returns ``(table_name, domain_folder, records)`` with the rows read back from each
-    landed dataset (for Parquet the count comes from file footers).
+    Tables land concurrently. Returns ``(table_name, domain_folder, records)`` with the rows
+    read back from each landed dataset (for Parquet the count comes from file footers).
     """
-    counts = []
-    for name, df in sources.items():
+
+    def land(name: str, df: DataFrame) -> DataFrame:
         path = raw_dataset_path(lake_root, name)
         write_table(df, path, fmt)
         landed = read_table(spark, path, fmt, schema=df.schema)
-        counts.append(
-            landed.agg(F.count(F.lit(1)).alias("records")).select(
-                F.lit(name).alias("table_name"), F.lit(RAW_FOLDERS[name]).alias("domain_folder"), "records"
-            )
+        return landed.agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(name).alias("table_name"), F.lit(RAW_FOLDERS[name]).alias("domain_folder"), "records"
         )
+
+    counts = run_concurrently([lambda n=n, d=d: land(n, d) for n, d in sources.items()])
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemarts.session import join_path
+from lakemarts.session import join_path, run_concurrently
 
 # Warehouse table -> the analysis result it holds.
 WAREHOUSE_TABLES = {
@@ -35,10 +35,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(sql)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> str:
-    """Write ``df`` as a new version under ``location`` and make ``database.table`` point at it."""
+def write_version(df: DataFrame, location: str, table: str) -> str:
+    """Write ``df`` to a new, uniquely named version folder of ``table``; return its path."""
     version = join_path(location, table, f"v-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def point_table(spark: SparkSession, database: str, table: str, version: str) -> str:
+    """Make ``database.table`` read the fully written ``version`` folder."""
     full = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(full).schema
@@ -52,6 +57,11 @@ def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return version
 
 
+def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> str:
+    """Write ``df`` as a new version under ``location`` and make ``database.table`` point at it."""
+    return point_table(spark, database, table, write_version(df, location, table))
+
+
 def table_counts(spark: SparkSession, database: str, tables) -> DataFrame:
     """``(table_name, records)`` read through the catalog."""
     parts = [
@@ -69,8 +79,14 @@ def table_counts(spark: SparkSession, database: str, tables) -> DataFrame:
 def publish(
     spark: SparkSession, results: dict[str, DataFrame], database: str, location: str
 ) -> DataFrame:
-    """Publish ``results`` (warehouse table name -> rows) into ``database``; return their counts."""
+    """Publish ``results`` (warehouse table name -> rows) into ``database``; return their counts.
+
+    All versions are written (concurrently) before any table is switched, so a failed write
+    leaves every table as it was.
+    """
     ensure_database(spark, database, join_path(location, f"{database}.db"))
-    for table, df in results.items():
-        publish_table(spark, df, database, table, location)
-    return table_counts(spark, database, list(results))
+    names = list(results)
+    versions = run_concurrently([lambda t=t: write_version(results[t], location, t) for t in names])
+    for table, version in zip(names, versions):
+        point_table(spark, database, table, version)
+    return table_counts(spark, database, names)
