@@ -161,3 +161,22 @@ def bill_amount_quantiles(bills: DataFrame, accuracy: int = 10_000) -> DataFrame
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def insurer_key(col="insurer"):
+    """Insurer name compared without outer spaces and case (the claims carry such variants)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.trim(c))
+
+
+def insurer_claim_summary(claims: DataFrame) -> DataFrame:
+    """Per insurer (trimmed, lower-cased; null its own group) and claim status: distinct
+    claims, distinct bills claimed against, and the claimed total over distinct claims."""
+    distinct_claims = claims.select(
+        "claim_id", "bill_id", insurer_key("insurer").alias("insurer"), "claim_status", "claimed_amount"
+    ).dropDuplicates(["claim_id"])
+    return distinct_claims.groupBy("insurer", "claim_status").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_distinct("bill_id").alias("bills"),
+        F.sum("claimed_amount").alias("claimed_total"),
+    )

@@ -73,3 +73,37 @@ def inventory_value_by_branch(medicines: DataFrame, as_of=rules.INVENTORY_AS_OF)
         F.sum(value).alias("stock_value"),
         F.coalesce(F.sum(F.when(expired, value)), F.lit(0.0)).alias("expired_value"),
     )
+
+
+def expiring_stock_by_branch(medicines: DataFrame, as_of=rules.INVENTORY_AS_OF, days: int = 90) -> DataFrame:
+    """Per branch: distinct stock lines expiring after ``as_of`` and within ``days`` of it,
+    their units and their value (quantity x unit price where both are known)."""
+    start = rules._date(as_of)
+    window = (F.col("expiry_date") >= start) & (F.col("expiry_date") < F.date_add(start, days))
+    lines = medicines.where(window).groupBy("medicine_id").agg(
+        F.first("branch").alias("branch"),
+        F.first("stock_quantity").alias("stock_quantity"),
+        F.first("unit_price").alias("unit_price"),
+    )
+    return lines.groupBy("branch").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("stock_quantity").cast("long")).alias("units"),
+        F.sum(F.col("stock_quantity").cast("double") * F.col("unit_price")).alias("value"),
+    )
+
+
+def branch_name_variants(medicines: DataFrame) -> DataFrame:
+    """Branch spellings that differ only in case or outer spaces.
+
+    One row per stored branch value whose canonical form (trimmed, lower-cased) has more
+    than one spelling: canonical, branch as stored, and its rows.
+    """
+    per_value = medicines.where(F.col("branch").isNotNull()).groupBy("branch").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    keyed = per_value.withColumn("canonical", F.lower(F.trim("branch")))
+    spellings = keyed.groupBy("canonical").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        keyed.join(spellings.where(F.col("_spellings") > 1), "canonical")
+        .select("canonical", "branch", "rows")
+    )

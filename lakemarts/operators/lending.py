@@ -130,15 +130,16 @@ def applicant_exposure(applicants: DataFrame, loans: DataFrame, history: DataFra
     the joined rows only depends on the applicant's score and on whether any history row has
     more than one default or exactly one default.
     """
+    # loan_id is the table's unique key, so a plain count and sum are over distinct loans
+    # (and need one shuffle instead of the two a distinct count plans)
     per_loans = (
         loans.where(F.col("applicant_id").isNotNull())
         .groupBy("applicant_id")
         .agg(
-            F.count_distinct("loan_id").alias("loans"),
+            F.count("loan_id").alias("loans"),
             F.sum("loan_amount").alias("total_loan_amount"),
         )
     )
-    # distinct loans: loan_id is unique, so the plain sum is the sum over distinct loans
     per_history = history.groupBy("applicant_id").agg(
         F.max(F.coalesce(F.col("previous_defaults") > 1, F.lit(False))).alias("_many"),
         F.max(F.coalesce(F.col("previous_defaults") == 1, F.lit(False))).alias("_one"),

@@ -105,3 +105,18 @@ def bill_claim_totals(spark: SparkSession, root: str) -> DataFrame:
 def bill_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of bill amounts per department."""
     return billing.bill_amount_quantiles(read_source(spark, root, "hospital_bills"))
+
+
+def insurer_claim_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, bills and claimed total per insurer and claim status."""
+    return billing.insurer_claim_summary(read_source(spark, root, "insurance_claims"))
+
+
+def expiring_stock_by_branch(spark: SparkSession, root: str, as_of=rules.INVENTORY_AS_OF, days: int = 90) -> DataFrame:
+    """Per branch, stock lines and value expiring within 90 days after the as-of date."""
+    return inventory.expiring_stock_by_branch(_medicines(spark, root), as_of, days)
+
+
+def branch_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Branch spellings that differ only in case or outer spaces, with their rows."""
+    return inventory.branch_name_variants(_medicines(spark, root))
