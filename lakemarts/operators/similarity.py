@@ -259,18 +259,22 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(post_id, group_id, group_size)`` for posts in a near-duplicate group of two or more.
 
-    ``group_id`` is the smallest post_id of the group.
+    ``group_id`` is the smallest post_id of the group. Labels are propagated only among
+    classes that have a similar class; every other class is a group on its own.
     """
     post_words = distinct_post_words(posts, min_words)
     classes, members = word_set_classes(post_words)
     classes = classes.checkpoint(eager=True)
     edges = similar_classes(classes, threshold, method).select(F.col("class_a").alias("src"), F.col("class_b").alias("dst"))
-    labels = connected_components(spark, classes.select(F.col("class_id").alias("id")), edges)
-    sized = classes.select(F.col("class_id").alias("id"), "posts").join(labels, "id")
-    group_sizes = sized.groupBy("label").agg(F.sum("posts").cast("long").alias("group_size"))
+    edges = edges.checkpoint(eager=True)
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    labels = connected_components(spark, linked, edges)
+    all_labels = classes.select(F.col("class_id").alias("id"), "posts").join(labels, "id", "left").select(
+        "id", "posts", F.coalesce("label", "id").alias("label")
+    )
+    group_sizes = all_labels.groupBy("label").agg(F.sum("posts").cast("long").alias("group_size"))
     return (
-        members.join(labels.withColumnRenamed("id", "class_id"), "class_id")
-        .join(group_sizes, "label")
-        .where(F.col("group_size") >= 2)
+        members.join(all_labels.select(F.col("id").alias("class_id"), "label"), "class_id")
+        .join(group_sizes.where(F.col("group_size") >= 2), "label")
         .select("post_id", F.col("label").alias("group_id"), "group_size")
     )
