@@ -104,7 +104,7 @@ def test_edge_cases(spark, method):
     assert groups[3] == 1 and 5 not in groups
 
 
-def test_jobs_return_contract_columns(spark, testdata):
+def test_jobs_return_documented_columns(spark, testdata):
     root = os.path.join(testdata, "sf0.001")
     assert social.near_duplicate_posts(spark, root).columns == ["post_id_a", "post_id_b", "similarity"]
     assert social.near_duplicate_post_groups(spark, root).columns == ["post_id", "group_id", "group_size"]
