@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +28,18 @@ def first_deliveries(stream: DataFrame, key: str, order: str) -> DataFrame:
     schema = stream.schema
 
     def keep_first(key_values, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
+        seen = state.exists
+        best = None
+        for pdf in batches:
+            if seen or pdf.empty:
+                continue
+            row = pdf.loc[[pdf[order].idxmin()]]
+            if best is None or row[order].iloc[0] < best[order].iloc[0]:
+                best = row
+        if best is None:
             return
         state.update((True,))
-        yield pdf.sort_values(order, kind="stable").head(1)
+        yield best
 
     return stream.groupBy(key).applyInPandasWithState(
         keep_first,
