@@ -44,7 +44,9 @@ def _features(df: DataFrame, lex: text.Lexicon) -> DataFrame:
     return text.polarity_features(df.withColumn("tokens", tokens), "post_text", lex)
 
 
-def build_pipeline(num_features: int = 1 << 14, reg: float = 0.0, use_words: bool = False) -> Pipeline:
+def build_pipeline(
+    num_features: int = 1 << 14, reg: float = 0.0, use_words: bool = False, max_iter: int = 30
+) -> Pipeline:
     """Features -> label index -> multinomial logistic regression.
 
     By default only the four word-list features are used: on the annotated posts (whose
@@ -63,7 +65,7 @@ def build_pipeline(num_features: int = 1 << 14, reg: float = 0.0, use_words: boo
     stages += [
         VectorAssembler(inputCols=inputs, outputCol="features"),
         StringIndexer(inputCol="annotated_sentiment", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=100),
+        LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=1e-4),
     ]
     return Pipeline(stages=stages)
 
@@ -108,3 +110,22 @@ def holdout_accuracy(model: PipelineModel, posts: DataFrame, lex: text.Lexicon,
     )
     row = preds.agg(F.avg((F.col("predicted_sentiment") == F.col("truth")).cast("double")).alias("acc")).first()
     return float(row.acc) if row.acc is not None else float("nan")
+
+
+def train_and_predict(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5, **params) -> DataFrame:
+    """Fit on the training posts and label every distinct post with non-empty text.
+
+    Posts are deduplicated and featurised once; the persisted feature table feeds both the
+    fit and the predictions.
+    """
+    features = _features(distinct_posts(posts), lex).persist()
+    training = features.where(
+        F.col("annotated_sentiment").isNotNull() & (F.pmod(F.col("post_id"), F.lit(holdout_mod)) != 0)
+    )
+    model = build_pipeline(**params).fit(training)
+    indexer = next(st for st in model.stages if isinstance(st, StringIndexerModel))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=indexer.labels)
+    scoring = features.where(F.col("post_text").isNotNull() & (F.length("post_text") > 0)).withColumn(
+        "annotated_sentiment", F.lit(None).cast("string")
+    )
+    return to_label.transform(model.transform(scoring)).select("post_id", "predicted_sentiment")
