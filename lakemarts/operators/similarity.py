@@ -223,9 +223,12 @@ def near_duplicate_pairs(posts: DataFrame, threshold=0.8, min_words: int = 5, me
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``. Labels spread along edges
-    (minimum-label propagation) until no label changes; lineage is cut with a reliable
-    ``checkpoint()`` every few rounds, so a lost executor only recomputes recent rounds.
+    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``. Each round a node takes the
+    smallest label among its neighbours and then the label of its label (pointer jumping),
+    so long chains collapse in about log(diameter) rounds. Labels are always ids of the
+    same component, and the loop stops when no label changes. Lineage is cut with a
+    reliable ``checkpoint()`` every few rounds, so a lost executor only recomputes recent
+    rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
@@ -238,9 +241,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             F.col("dst").alias("id"), F.col("label").alias("candidate")
         )
         best = proposed.groupBy("id").agg(F.min("candidate").alias("candidate"))
-        updated = labels.join(best, "id", "left").select(
+        stepped = labels.join(best, "id", "left").select(
             "id", F.least("label", F.coalesce("candidate", "label")).alias("label"), F.col("label").alias("_old")
         )
+        parents = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
+        updated = stepped.join(parents, stepped["label"] == parents["_pid"], "left").select(
+            "id", F.least("label", F.coalesce("_plabel", "label")).alias("label"), "_old"
+        )
         if round_ % checkpoint_every == 0:
             updated = updated.checkpoint(eager=True)
         else:

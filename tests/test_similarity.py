@@ -108,3 +108,14 @@ def test_jobs_return_documented_columns(spark, testdata):
     root = os.path.join(testdata, "sf0.001")
     assert social.near_duplicate_posts(spark, root).columns == ["post_id_a", "post_id_b", "similarity"]
     assert social.near_duplicate_post_groups(spark, root).columns == ["post_id", "group_id", "group_size"]
+
+
+def test_connected_components_long_chain_and_islands(spark):
+    chain = [(i, i + 1) for i in range(1, 200)]
+    other = [(500, 501), (502, 501), (503, 502)]
+    edges = spark.createDataFrame(chain + other, "src long, dst long")
+    nodes = spark.createDataFrame([(i,) for i in list(range(1, 201)) + [500, 501, 502, 503, 900]], "id long")
+    labels = {r.id: r.label for r in similarity.connected_components(spark, nodes, edges).collect()}
+    assert all(labels[i] == 1 for i in range(1, 201))
+    assert all(labels[i] == 500 for i in (500, 501, 502, 503))
+    assert labels[900] == 900
