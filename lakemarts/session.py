@@ -13,12 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings the jobs are designed for: adaptive execution re-plans joins and
-# partition counts from real sizes, and splits skewed join partitions.
+# partition counts from real sizes and splits skewed join partitions; streaming state (one
+# entry per post or claim id) lives in RocksDB on local disk instead of the JVM heap. The
+# state store setting applies to streaming queries started with a new checkpoint.
 RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
