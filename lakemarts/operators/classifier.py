@@ -115,10 +115,10 @@ def holdout_accuracy(model: PipelineModel, posts: DataFrame, lex: text.Lexicon,
 def train_and_predict(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5, **params) -> DataFrame:
     """Fit on the training posts and label every distinct post with non-empty text.
 
-    Posts are deduplicated and featurised once; the persisted feature table feeds both the
-    fit and the predictions.
+    Posts are deduplicated and featurised once; the feature table, checkpointed to the
+    shared checkpoint folder, feeds both the fit and the predictions.
     """
-    features = _features(distinct_posts(posts), lex).persist()
+    features = _features(distinct_posts(posts), lex).checkpoint(eager=True)
     training = features.where(
         F.col("annotated_sentiment").isNotNull() & (F.pmod(F.col("post_id"), F.lit(holdout_mod)) != 0)
     )

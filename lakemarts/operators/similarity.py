@@ -125,8 +125,10 @@ def minhash(hashes, num_hashes: int, seed: int = 17):
 
 
 def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
-    # the persisted word hashes keep the signature from re-hashing words per function
-    hashed = classes.select("class_id", "n_words", word_hashes(F.col("words"), seed).alias("_x")).persist()
+    # materialised word hashes keep the signature from re-hashing words per function
+    hashed = classes.select("class_id", "n_words", word_hashes(F.col("words"), seed).alias("_x")).checkpoint(
+        eager=True
+    )
     sig = minhash(F.col("_x"), bands * rows, seed)
     bucket = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -135,7 +137,7 @@ def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> Dat
     keyed = (
         hashed.select("class_id", "n_words", sig.alias("_sig"))
         .select("class_id", "n_words", F.posexplode(bucket).alias("band", "bucket"))
-        .persist()
+        .checkpoint(eager=True)
     )
     a = keyed.select("band", "bucket", F.col("class_id").alias("class_a"), F.col("n_words").alias("n_a"))
     b = keyed.select("band", "bucket", F.col("class_id").alias("class_b"), F.col("n_words").alias("n_b"))
@@ -187,8 +189,8 @@ def near_duplicate_pairs(posts: DataFrame, threshold=0.8, min_words: int = 5, me
     """
     post_words = distinct_post_words(posts, min_words)
     classes, members = word_set_classes(post_words)
-    classes = classes.persist()
-    members = members.persist()
+    classes = classes.checkpoint(eager=True)
+    members = members.checkpoint(eager=True)
     sizes = classes.select("class_id", "posts").where(F.col("posts") > 1)
     salts = sizes.withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("posts") / PAIRS_PER_SALT)).cast("int"))
     left = members.join(salts.select("class_id", "_salts"), "class_id").withColumn(
@@ -258,6 +260,9 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         held = updated
         labels = updated.select("id", "label")
         if changed == 0:
+            if round_ % checkpoint_every != 0:
+                labels = labels.checkpoint(eager=True)
+                held.unpersist()
             return labels
 
 
