@@ -8,8 +8,8 @@ words and never contribute. A text with no polar word scores 0.
 
 Two plans compute the same numbers:
 
-* :func:`polarity_columns` keeps a size-checked lexicon as map literals and scores each row in
-  place with one left fold over its words: no join and no shuffle, whatever the text volume.
+* :func:`score` keeps a size-checked lexicon as map literals and scores each row in place
+  with one left fold over its words: no join and no shuffle, whatever the text volume.
 * :func:`polarity_by_join` handles a lexicon too large to inline: words are exploded with
   their two predecessors, joined to the lexicon, and summed back per row.
 
@@ -160,12 +160,6 @@ def _fold(text_col: Column | str, lex: Lexicon, exact: bool = False) -> Column:
     return F.aggregate(F.coalesce(words(text_col), empty), init, step)
 
 
-def polarity_columns(text_col: Column | str, lex: Lexicon) -> tuple[Column, Column]:
-    """``(sum, count)`` of the polar contributions of ``text_col``, summed exactly."""
-    folded = _fold(text_col, lex, exact=True)
-    return folded["total"], folded["n"]
-
-
 # Scores this close to a label threshold are re-derived with exact decimal arithmetic.
 NEAR_THRESHOLD = 1e-9
 

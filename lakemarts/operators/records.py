@@ -16,7 +16,6 @@ HEALTHCARE, BANKING, SOCIAL_MEDIA, HEALTHCARE_BILLING = (
     "SOCIAL_MEDIA",
     "HEALTHCARE_BILLING",
 )
-DOMAINS = [HEALTHCARE, BANKING, SOCIAL_MEDIA, HEALTHCARE_BILLING]
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

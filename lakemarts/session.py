@@ -80,27 +80,12 @@ def join_path(*parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be used with the ``os`` module."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "RECOMMENDED_SQL_CONF",
     "tune",
     "shared_dir",
     "work_dir",
     "join_path",
-    "local_path",
-    "is_local_fs",
     "run_concurrently",
 ]
 
