@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.functions import text
+from lakemarts.session import materialize
 
 LABELS = ["POSITIVE", "NEGATIVE", "NEUTRAL"]
 
@@ -118,7 +119,7 @@ def train_and_predict(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5,
     Posts are deduplicated and featurised once; the feature table, checkpointed to the
     shared checkpoint folder, feeds both the fit and the predictions.
     """
-    features = _features(distinct_posts(posts), lex).checkpoint(eager=True)
+    features = materialize(_features(distinct_posts(posts), lex))
     training = features.where(
         F.col("annotated_sentiment").isNotNull() & (F.pmod(F.col("post_id"), F.lit(holdout_mod)) != 0)
     )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakemarts.functions import text
+from lakemarts.session import materialize
 
 # Posts per task when expanding the pairs inside one class.
 PAIRS_PER_SALT = 2_000
@@ -63,7 +64,7 @@ def word_set_classes(post_words: DataFrame) -> tuple[DataFrame, DataFrame]:
     set), ``words``, ``n_words`` and ``posts`` (member count); ``members`` maps each
     ``post_id`` to its ``class_id``.
     """
-    keyed = post_words.withColumn("_h", F.xxhash64("words"))
+    keyed = materialize(post_words.withColumn("_h", F.xxhash64("words")))
     classes = keyed.groupBy("_h", "words").agg(
         F.min("post_id").alias("class_id"), F.count(F.lit(1)).alias("posts")
     )
@@ -124,20 +125,29 @@ def minhash(hashes, num_hashes: int, seed: int = 17):
     )
 
 
+HASHES = "_word_hashes"
+
+
+def with_word_hashes(classes: DataFrame, seed: int = 17) -> DataFrame:
+    """``classes`` plus the hashed words used by the MinHash signature."""
+    return classes.withColumn(HASHES, word_hashes(F.col("words"), seed))
+
+
 def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
-    # materialised word hashes keep the signature from re-hashing words per function
-    hashed = classes.select("class_id", "n_words", word_hashes(F.col("words"), seed).alias("_x")).checkpoint(
-        eager=True
-    )
-    sig = minhash(F.col("_x"), bands * rows, seed)
+    if HASHES in classes.columns:
+        hashed = classes
+    else:
+        # materialised word hashes keep the signature from re-hashing words per function
+        hashed = materialize(with_word_hashes(classes, seed))
+    sig = minhash(F.col(HASHES), bands * rows, seed)
     bucket = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(F.slice(F.col("_sig"), j * rows + 1, F.lit(rows))),
     )
-    keyed = (
-        hashed.select("class_id", "n_words", sig.alias("_sig"))
-        .select("class_id", "n_words", F.posexplode(bucket).alias("band", "bucket"))
-        .checkpoint(eager=True)
+    keyed = materialize(
+        hashed.select("class_id", "n_words", sig.alias("_sig")).select(
+            "class_id", "n_words", F.posexplode(bucket).alias("band", "bucket")
+        )
     )
     a = keyed.select("band", "bucket", F.col("class_id").alias("class_a"), F.col("n_words").alias("n_a"))
     b = keyed.select("band", "bucket", F.col("class_id").alias("class_b"), F.col("n_words").alias("n_b"))
@@ -189,8 +199,7 @@ def near_duplicate_pairs(posts: DataFrame, threshold=0.8, min_words: int = 5, me
     """
     post_words = distinct_post_words(posts, min_words)
     classes, members = word_set_classes(post_words)
-    classes = classes.checkpoint(eager=True)
-    members = members.checkpoint(eager=True)
+    classes = materialize(with_word_hashes(classes))
     sizes = classes.select("class_id", "posts").where(F.col("posts") > 1)
     salts = sizes.withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("posts") / PAIRS_PER_SALT)).cast("int"))
     left = members.join(salts.select("class_id", "_salts"), "class_id").withColumn(
@@ -233,7 +242,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
+    both = materialize(both.distinct())
     labels = nodes.select("id", F.col("id").alias("label"))
     held = None
     round_ = 0
@@ -251,7 +260,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             "id", F.least("label", F.coalesce("_plabel", "label")).alias("label"), "_old"
         )
         if round_ % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = materialize(updated)
         else:
             updated = updated.persist()
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
@@ -261,7 +270,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         labels = updated.select("id", "label")
         if changed == 0:
             if round_ % checkpoint_every != 0:
-                labels = labels.checkpoint(eager=True)
+                labels = materialize(labels)
                 held.unpersist()
             return labels
 
@@ -276,9 +285,9 @@ def near_duplicate_groups(
     """
     post_words = distinct_post_words(posts, min_words)
     classes, members = word_set_classes(post_words)
-    classes = classes.checkpoint(eager=True)
+    classes = materialize(with_word_hashes(classes))
     edges = similar_classes(classes, threshold, method).select(F.col("class_a").alias("src"), F.col("class_b").alias("dst"))
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges)
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     labels = connected_components(spark, linked, edges)
     all_labels = classes.select(F.col("class_id").alias("id"), "posts").join(labels, "id", "left").select(

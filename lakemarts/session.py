@@ -87,6 +87,7 @@ __all__ = [
     "work_dir",
     "join_path",
     "run_concurrently",
+    "materialize",
 ]
 
 
@@ -114,3 +115,18 @@ def run_concurrently(tasks, max_workers: int = 8) -> list:
     if errors:
         raise errors[0]
     return results
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint of an uncached plan evaluates the plan twice (once to count, once
+    to write the files), so the rows are cached for the write and released afterwards. The
+    result reads from the checkpoint files, with the lineage cut.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

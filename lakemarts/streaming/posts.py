@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemarts.functions import rules, text
 from lakemarts.operators.sentiment import utc_day
 from lakemarts.schemas import SOCIAL_POSTS
-from lakemarts.session import join_path
+from lakemarts.session import join_path, materialize
 from lakemarts.streaming.common import first_deliveries, read_deliveries, run_to_end
 
 LABELLED_COLUMNS = ["post_id", "brand", "user_name", "posted_at", "ingested_at", "sentiment"]
@@ -141,8 +141,8 @@ def merge_posts(spark: SparkSession, batch: DataFrame, table_dir: str, buckets:
         merged.groupBy("post_id")
         .agg(F.max_by(F.struct(*[c for c in merged.columns]), order).alias("_r"))
         .select("_r.*")
-        .checkpoint(eager=True)
     )
+    latest = materialize(latest)
     (
         latest.repartition("bucket")
         .write.mode("overwrite")
