@@ -100,6 +100,8 @@ def _checked(data: bytes, start: int, end: int) -> Record:
     headers = _headers(lines)
     if headers.get("content-length") != str(len(block)):
         raise Damaged("wrong length")
+    if not {"warc-record-id", "warc-type"} <= headers.keys():
+        raise Damaged("missing header")
     stated = headers.get("warc-block-digest", "")
     if stated.startswith("sha1:") and stated != f"sha1:{digest(block)}":
         raise Damaged("wrong block digest")
@@ -246,8 +248,8 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
             "path": path,
             "start": found.start,
             "end": found.end,
-            "record_id": headers.get("warc-record-id", "").strip("<>"),
-            "record_type": headers.get("warc-type"),
+            "record_id": headers["warc-record-id"].strip("<>"),
+            "record_type": headers["warc-type"],
             "url": headers.get("warc-target-uri"),
             "refers_to": headers["warc-refers-to"].strip("<>") if "warc-refers-to" in headers else None,
             "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:"),
