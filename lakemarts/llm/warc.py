@@ -100,8 +100,9 @@ def _checked(data: bytes, start: int, end: int) -> Record:
     headers = _headers(lines)
     if headers.get("content-length") != str(len(block)):
         raise Damaged("wrong length")
-    if not {"warc-record-id", "warc-type"} <= headers.keys():
-        raise Damaged("missing header")
+    names = [line.partition(b":")[0].strip().lower() for line in lines.split(b"\r\n") if b":" in line]
+    if any(names.count(n) != 1 for n in (b"warc-record-id", b"warc-type", b"content-length")) or len(names) <= lines.count(b"\r\n"):
+        raise Damaged("broken headers")  # after a cut, they can run into those of the next record
     stated = headers.get("warc-block-digest", "")
     if stated.startswith("sha1:") and stated != f"sha1:{digest(block)}":
         raise Damaged("wrong block digest")
