@@ -13,8 +13,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words remembered per process (about 150 bytes each) before the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words that an executor process remembers (about 250 bytes each) before it starts afresh.
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,16 +26,24 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemory(dict):
-    """A dict from a word (bytes) to what ``compute`` made of it, emptied when it is full."""
+    """A dict from a word to what ``compute`` made of it.
 
-    def __init__(self, compute, limit: int = REMEMBERED_WORDS):
+    All memories of a process are emptied when they are full together, because a process goes
+    on from stage to stage and would otherwise keep what earlier ones needed.
+    """
+
+    _all: list[WordMemory] = []
+
+    def __init__(self, compute):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute = compute
+        self._all.append(self)
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word):
         value = self._compute(word)
-        if len(self) >= self._limit:
-            self.clear()
+        if sum(map(len, self._all)) >= REMEMBERED_WORDS:
+            for memory in self._all:
+                memory.clear()
         self[word] = value
         return value
 
