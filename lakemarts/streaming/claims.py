@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import rules
 from lakemarts.schemas import INSURANCE_CLAIMS
-from lakemarts.session import join_path
+from lakemarts.session import join_path, materialize
 from lakemarts.streaming.common import read_deliveries, run_to_end
 
 
@@ -25,13 +25,14 @@ def claim_anomaly_stream(
     """Tier claims against their bills as they arrive; quarantine claims whose bill is unknown.
 
     Claims sharing a ``claim_id`` are copies, so the stream keeps one per id with
-    ``dropDuplicates`` (state in the checkpoint). Each micro-batch is joined to the distinct
-    bills (planned per batch, so adaptive execution picks the join strategy) and written to
+    ``dropDuplicates`` (state in the checkpoint). The distinct bills are prepared once per
+    run. Each micro-batch is joined to them (planned per batch, so adaptive execution picks the
+    join strategy) and written to
     ``tiered/batch=<id>`` and ``quarantine/batch=<id>``; a replayed batch replaces its own
     folders, so restarts neither lose nor repeat claims.
     """
     claims = read_deliveries(spark, source_dir, INSURANCE_CLAIMS).dropDuplicates(["claim_id"])
-    known = (
+    known = materialize(
         bills.select("bill_id", "bill_amount")
         .where(F.col("bill_id").isNotNull())
         .dropDuplicates(["bill_id"])

@@ -2,52 +2,59 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+# Delivery files taken into one micro-batch at most, so that a backfill comes in steps.
+MAX_FILES = 1_000
 
 
 def read_deliveries(
-    spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
-    """Stream the Parquet delivery files of ``source_dir``, oldest file first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    """Stream the Parquet delivery files of ``source_dir``, oldest file first.
+
+    Files are taken however old they are: by default, Spark ignores those a week older than
+    the newest one it has seen.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(source_dir)
+    )
 
 
 def first_deliveries(stream: DataFrame, key: str, order: str) -> DataFrame:
     """Keep only the first delivery of each ``key``: the one with the smallest ``order``.
 
-    Implemented with ``applyInPandasWithState``: per key and micro-batch, the earliest row
-    is emitted unless the key was seen in an earlier batch, and the key is remembered in
-    the state store (checkpointed, partitioned by key across the cluster).
+    An aggregation remembers each key with the times of the first and last micro-batch that had
+    it. They are equal only for keys that are new in the current one, and these rows are
+    passed on. Needs output mode ``update``.
     """
-    schema = stream.schema
-
-    def keep_first(key_values, batches, state):
-        seen = state.exists
-        best = None
-        for pdf in batches:
-            if seen or pdf.empty:
-                continue
-            row = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or row[order].iloc[0] < best[order].iloc[0]:
-                best = row
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
-        keep_first,
-        outputStructType=schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    columns = stream.columns
+    now = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = now.groupBy(key).agg(
+        F.min_by(F.struct(*columns), order).alias("_first"),
+        F.min("_batch_time").alias("_since"),
+        F.max("_batch_time").alias("_until"),
     )
+    return seen.where(F.col("_since") == F.col("_until")).select("_first.*")
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if there is no such path. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def run(writer, available_now: bool = True) -> StreamingQuery:

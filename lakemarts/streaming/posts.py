@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakemarts.functions import rules, text
 from lakemarts.operators.sentiment import utc_day
 from lakemarts.schemas import SOCIAL_POSTS
-from lakemarts.session import join_path, materialize
-from lakemarts.streaming.common import first_deliveries, read_deliveries, run_to_end
+from lakemarts.session import join_path
+from lakemarts.streaming.common import first_deliveries, read_deliveries, read_if_there, run_to_end
 
 LABELLED_COLUMNS = ["post_id", "brand", "user_name", "posted_at", "ingested_at", "sentiment"]
 
 
 def _label(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
-    lex = text.collect_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("the streaming scorer needs a lexicon small enough to inline")
-    return text.score(stream, "post_text", lex, None, "sentiment", rules.SENTIMENT_THRESHOLD)
+    return text.score(stream, "post_text", text.collect_lexicon(lexicon), None, "sentiment", rules.SENTIMENT_THRESHOLD)
 
 
 def labelled_first_deliveries(spark: SparkSession, source_dir: str, lexicon: DataFrame) -> DataFrame:
@@ -30,13 +28,22 @@ def labelled_first_deliveries(spark: SparkSession, source_dir: str, lexicon: Dat
 def post_sentiment_stream(
     spark: SparkSession, source_dir: str, lexicon: DataFrame, sink_dir: str, checkpoint_dir: str
 ) -> None:
-    """Label posts as they arrive and append each post once, at its first delivery.
+    """Label posts as they arrive and store each post once, at its first delivery.
 
-    The Parquet file sink is append-only and commits each micro-batch exactly once; a
-    restart with the same checkpoint resumes after the last committed batch.
+    Each micro-batch has a folder of its own, ``<sink_dir>/batch=<id>``. One that is repeated
+    after a stop replaces its folder, so posts are neither lost nor repeated.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(join_path(sink_dir, f"batch={batch_id}"))
+
     out = labelled_first_deliveries(spark, source_dir, lexicon)
-    run_to_end(out.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+
+
+def read_labelled(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The posts that :func:`post_sentiment_stream` has labelled so far."""
+    return spark.read.parquet(sink_dir).select(*LABELLED_COLUMNS)
 
 
 def _is_late(allowance_days: int):
@@ -91,14 +98,23 @@ def brand_sentiment_stream(
         fresh.coalesce(1).write.mode("overwrite").parquet(join_path(counts_path(out_dir), f"batch={batch_id}"))
         batch.unpersist()
 
-    run_to_end(firsts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+
+
+COUNTS = (
+    T.StructType()
+    .add("brand", "string")
+    .add("day", "date")
+    .add("sentiment", "string")
+    .add("posts", "long")
+    .add("batch", "long")
+)
 
 
 def latest_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest counts version (older than batch ``before`` if given), or None."""
-    try:
-        versions = spark.read.parquet(counts_path(out_dir))
-    except Exception:
+    versions = read_if_there(spark, counts_path(out_dir), COUNTS)
+    if versions is None:
         return None
     if before is not None:
         versions = versions.where(F.col("batch") < before)
@@ -114,42 +130,21 @@ def incremental_ingest(spark: SparkSession, source_dir: str, raw_dir: str, check
     run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", raw_dir))
 
 
-UPSERT_BUCKETS = 64
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each post."""
+    order = F.struct("ingested_at", "post_text", "annotated_sentiment")
+    row = F.max_by(F.struct(*SOCIAL_POSTS.fieldNames()), order)
+    return deliveries.groupBy("post_id").agg(row.alias("_row")).select("_row.*")
 
 
-def merge_posts(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = UPSERT_BUCKETS) -> None:
+def merge_posts(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """Merge a batch of post deliveries into the current-posts table by ``post_id``.
 
-    The table is partitioned into hash buckets of ``post_id``. Only buckets the batch
-    touches are read, merged (latest ``ingested_at`` wins) and replaced with dynamic
-    partition overwrite; the merged rows are checkpointed first so the rewrite never reads
-    the files it replaces. Merging the same batch again changes nothing.
+    The latest delivery of each post in the batch is appended; which one is current is found on
+    reading. Nothing stored is ever replaced, so a stop at any point loses nothing, and merging
+    the same batch again changes nothing. :func:`compact_posts` removes what is out of date.
     """
-    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
-    incoming = batch.select(*SOCIAL_POSTS.fieldNames()).withColumn("bucket", bucket)
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = incoming
-    try:
-        current = spark.read.schema(incoming.schema).parquet(table_dir).where(F.col("bucket").isin(touched))
-        merged = merged.unionByName(current)
-    except Exception:
-        pass
-    order = F.struct(F.col("ingested_at"), F.col("post_text"), F.col("annotated_sentiment"))
-    latest = (
-        merged.groupBy("post_id")
-        .agg(F.max_by(F.struct(*[c for c in merged.columns]), order).alias("_r"))
-        .select("_r.*")
-    )
-    latest = materialize(latest)
-    (
-        latest.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
+    _latest(batch).write.mode("append").parquet(table_dir)
 
 
 def post_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
@@ -163,4 +158,10 @@ def post_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint
 
 
 def read_current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*SOCIAL_POSTS.fieldNames())
+    """One row per post: its latest delivery."""
+    return _latest(spark.read.schema(SOCIAL_POSTS).parquet(table_dir))
+
+
+def compact_posts(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Write the current posts alone to the new folder ``new_dir``, for merging to go on there."""
+    read_current_posts(spark, table_dir).write.mode("errorifexists").parquet(new_dir)

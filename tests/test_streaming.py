@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
+import pytest
 
 from lakemarts.schemas import HOSPITAL_BILLS, INSURANCE_CLAIMS, SENTIMENT_LEXICON, SOCIAL_POSTS
 from lakemarts.streaming import claims as claim_streams
@@ -49,7 +49,7 @@ def test_post_sentiment_stream_keeps_first_delivery_across_restart(spark, scratc
     _deliver(spark, src, 1, BATCH_2)
     _deliver(spark, src, 2, BATCH_3)
     post_streams.post_sentiment_stream(spark, os.path.join(src, "*"), lex, sink, ckpt)
-    out = {r.post_id: r for r in spark.read.parquet(sink).collect()}
+    out = {r.post_id: r for r in post_streams.read_labelled(spark, sink).collect()}
     assert sorted(out) == [1, 2, 3, 4, 5, 6]
     assert out[1].ingested_at == T0 + dt.timedelta(hours=1)
     assert out[2].ingested_at == T0 + dt.timedelta(hours=2)
@@ -89,9 +89,9 @@ def test_post_upsert_latest_wins_and_rerun_changes_nothing(spark, scratch):
     table = os.path.join(scratch, "current")
     b1 = spark.createDataFrame(BATCH_1 + [_post(7, "first", 0, 1)], SOCIAL_POSTS)
     b2 = spark.createDataFrame(BATCH_2 + [_post(7, "edited", 0, 8)], SOCIAL_POSTS)
-    post_streams.merge_posts(spark, b2, table, buckets=4)
-    post_streams.merge_posts(spark, b1, table, buckets=4)
-    post_streams.merge_posts(spark, b1, table, buckets=4)
+    post_streams.merge_posts(spark, b2, table)
+    post_streams.merge_posts(spark, b1, table)
+    post_streams.merge_posts(spark, b1, table)
     cur = {r.post_id: r for r in post_streams.read_current_posts(spark, table).collect()}
     assert sorted(cur) == [1, 2, 3, 4, 7]
     assert cur[7].post_text == "edited" and cur[1].ingested_at == T0 + dt.timedelta(hours=3)
@@ -117,3 +117,45 @@ def test_claim_anomaly_stream_tiers_and_quarantines(spark, scratch):
     assert tiered == {10: (20.01, "HIGH ANOMALY"), 12: (-10.0, "NORMAL")}
     q = {r.claim_id: r.reason for r in claim_streams.read_quarantine(spark, out).collect()}
     assert q == {11: "UNKNOWN_BILL", 13: "NULL_BILL_ID"}
+
+
+def test_an_old_file_that_arrives_late_is_read(spark, scratch):
+    src, raw, ckpt = (os.path.join(scratch, x) for x in ("src", "raw", "ckpt"))
+    _deliver(spark, src, 0, BATCH_1)
+    post_streams.incremental_ingest(spark, os.path.join(src, "*"), raw, ckpt)
+    _deliver(spark, src, 1, BATCH_2)
+    month_ago = time.time() - 30 * 86_400
+    for name in os.listdir(os.path.join(src, "delivery-0001")):
+        os.utime(os.path.join(src, "delivery-0001", name), (month_ago, month_ago))
+    post_streams.incremental_ingest(spark, os.path.join(src, "*"), raw, ckpt)
+    assert spark.read.schema(SOCIAL_POSTS).parquet(raw).count() == len(BATCH_1 + BATCH_2)
+
+
+def test_a_read_error_stops_the_job_and_keeps_the_counts(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    _deliver(spark, src, 0, BATCH_1)
+    post_streams.brand_sentiment_stream(spark, os.path.join(src, "*"), _lexicon(spark), out, ckpt)
+    counts = os.path.join(post_streams.counts_path(out), "batch=0")
+    stored = next(n for n in os.listdir(counts) if n.endswith(".parquet"))
+    whole = open(os.path.join(counts, stored), "rb").read()
+    for name in (stored, f".{stored}.crc"):  # damaged on purpose
+        with open(os.path.join(counts, name), "wb") as file:
+            file.write(b"damaged for the test")
+    _deliver(spark, src, 1, BATCH_2)
+    with pytest.raises(Exception):
+        post_streams.brand_sentiment_stream(spark, os.path.join(src, "*"), _lexicon(spark), out, ckpt)
+    os.remove(os.path.join(counts, f".{stored}.crc"))
+    with open(os.path.join(counts, stored), "wb") as file:
+        file.write(whole)
+    post_streams.brand_sentiment_stream(spark, os.path.join(src, "*"), _lexicon(spark), out, ckpt)
+    assert sum(r.posts for r in post_streams.latest_counts(spark, out).collect()) == 3
+
+
+def test_compacted_posts_are_the_same(spark, scratch):
+    table, new = os.path.join(scratch, "current"), os.path.join(scratch, "new")
+    for rows in (BATCH_1, BATCH_2, BATCH_1):
+        post_streams.merge_posts(spark, spark.createDataFrame(rows, SOCIAL_POSTS), table)
+    post_streams.compact_posts(spark, table, new)
+    before, after = (sorted(post_streams.read_current_posts(spark, d).collect()) for d in (table, new))
+    assert before == after
+    assert spark.read.parquet(new).count() == 4
