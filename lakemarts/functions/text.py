@@ -6,12 +6,9 @@ negator among the two words before it, clamped to [-1, 1]. Words are maximal run
 letters a-z in the lower-cased text, so digits, emoji, punctuation and other letters separate
 words and never contribute. A text with no polar word scores 0.
 
-Two plans compute the same numbers:
-
-* :func:`score` keeps a size-checked lexicon as map literals and scores each row in place
-  with one left fold over its words: no join and no shuffle, whatever the text volume.
-* :func:`polarity_by_join` handles a lexicon too large to inline: words are exploded with
-  their two predecessors, joined to the lexicon, and summed back per row.
+The word list becomes literals of the plan, whatever its size, and each row is scored in place by
+one left fold over its words: no join and no shuffle. Most words are in no list, so a word is
+first looked up in the set of polar words (a hash set), and its weights only on a hit.
 
 Scores are summed in doubles; labels are exact, because rows whose mean lies within 1e-9 of
 a threshold are summed again as decimals, so summation order cannot move a post across one.
@@ -28,9 +25,6 @@ from pyspark.sql import functions as F
 WORD_PATTERN = "[a-z]+"
 POLAR, INTENSIFIER, NEGATOR = "polar", "intensifier", "negator"
 
-# Lexicons up to this many words are inlined into the plan as map literals.
-MAX_INLINE_LEXICON = 2_000
-
 # Exact types for weights, contributions and their sums.
 WEIGHT_TYPE = "decimal(12,6)"
 CONTRIB_TYPE = "decimal(24,12)"
@@ -70,15 +64,9 @@ class Lexicon:
         return Lexicon(kinds[POLAR], kinds[INTENSIFIER], kinds[NEGATOR])
 
 
-def collect_lexicon(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> Lexicon | None:
-    """Bring a lexicon to the driver if it has at most ``max_words`` rows, else return None.
-
-    At most ``max_words + 1`` rows are ever fetched, so the size check itself is bounded.
-    """
-    rows = lexicon.select("word", "kind", "weight").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        return None
-    return Lexicon.from_rows(rows)
+def collect_lexicon(lexicon: DataFrame) -> Lexicon:
+    """The word list of a lexicon table: a fixed list, which doesn't grow with the posts."""
+    return Lexicon.from_rows(lexicon.select("word", "kind", "weight").collect())
 
 
 def _map_literal(entries: dict) -> Column:
@@ -89,13 +77,6 @@ def _map_literal(entries: dict) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def _contribution(weight: Column, intensifier: Column, negator: Column) -> Column:
-    one = F.lit(1).cast(WEIGHT_TYPE)
-    product = weight * F.coalesce(intensifier, one) * F.coalesce(negator, one)
-    clamped = F.greatest(F.least(product, F.lit(1)), F.lit(-1))
-    return clamped.cast(CONTRIB_TYPE)
-
-
 def _double_map(entries: dict) -> Column:
     if not entries:
         return F.create_map().cast("map<string,double>")
@@ -104,15 +85,15 @@ def _double_map(entries: dict) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def _fold(text_col: Column | str, lex: Lexicon, exact: bool = False) -> Column:
+def _fold(text_col: Column | str, lex: Lexicon, exact: bool = False, signed: bool = False) -> Column:
     """One left fold over the words of ``text_col``.
 
-    The accumulator carries the two previous words and the running sums, so each word is
-    looked up once and the word array is computed once per row (lambda bodies only see
-    lambda variables; Spark evaluates them without code generation, so this matters).
-    Returns a struct with ``total`` (sum of contributions), ``positive`` and ``negative``
-    (its signed parts) and ``n`` (count of polar words). With ``exact`` the sums are
-    decimals, otherwise doubles (several times faster).
+    The accumulator carries the two previous words and the running sums, so the word array is
+    computed once per row (lambda bodies only see lambda variables; Spark evaluates them
+    without code generation, so this matters). Returns a struct with ``total`` (sum of
+    contributions) and ``n`` (count of polar words), and with ``signed`` also the sums of the
+    ``positive`` and ``negative`` ones. With ``exact`` the sums are decimals, otherwise
+    doubles (several times faster).
     """
     if exact:
         polar, inten, neg = (_map_literal(m) for m in (lex.polar, lex.intensifier, lex.negator))
@@ -120,39 +101,34 @@ def _fold(text_col: Column | str, lex: Lexicon, exact: bool = False) -> Column:
     else:
         polar, inten, neg = (_double_map(m) for m in (lex.polar, lex.intensifier, lex.negator))
         zero, one = F.lit(0.0), F.lit(1.0)
+    sums = ["total", "positive", "negative"] if signed else ["total"]
     init = F.struct(
         F.lit(None).cast("string").alias("p1"),
         F.lit(None).cast("string").alias("p2"),
-        zero.alias("total"),
-        zero.alias("positive"),
-        zero.alias("negative"),
+        *[zero.alias(name) for name in sums],
         F.lit(0).alias("n"),
     )
 
     def step(acc: Column, word: Column) -> Column:
-        weight = F.try_element_at(polar, word)
+        hit = word.isin(list(lex.polar)) if lex.polar else F.lit(False)
         product = (
-            weight
+            F.try_element_at(polar, word)
             * F.coalesce(F.try_element_at(inten, acc["p1"]), one)
             * F.coalesce(F.try_element_at(neg, acc["p1"]), F.try_element_at(neg, acc["p2"]), one)
         )
         c = F.greatest(F.least(product, one), -one)
         if exact:
             c = c.cast(CONTRIB_TYPE)
+        part = {"total": c, "positive": F.greatest(c, zero), "negative": F.least(c, zero)}
 
-        def add(field, cond):
-            total = acc[field] + c
-            if exact:
-                total = total.cast(SUM_TYPE)
-            return F.when(cond, total).otherwise(acc[field]).alias(field)
+        def add(name: str) -> Column:
+            total = acc[name] + part[name]
+            return F.when(hit, total.cast(SUM_TYPE) if exact else total).otherwise(acc[name]).alias(name)
 
-        hit = weight.isNotNull()
         return F.struct(
             word.alias("p1"),
             acc["p1"].alias("p2"),
-            add("total", hit),
-            add("positive", hit & (c > 0)),
-            add("negative", hit & (c < 0)),
+            *[add(name) for name in sums],
             F.when(hit, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
         )
 
@@ -199,7 +175,7 @@ def polarity_features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
     negative mass, and the number of polar words."""
     folded = F.col("_fold")
     n = folded["n"].cast("double")
-    return df.withColumn("_fold", _fold(text_col, lex)).withColumns(
+    return df.withColumn("_fold", _fold(text_col, lex, signed=True)).withColumns(
         {
             "lex_polarity": F.when(n > 0, folded["total"] / n).otherwise(F.lit(0.0)),
             "lex_positive": folded["positive"],
@@ -209,11 +185,6 @@ def polarity_features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
     ).drop("_fold")
 
 
-def polarity_from_parts(total: Column, count: Column) -> Column:
-    """Mean contribution as a double; 0 when there is none."""
-    return F.when(count > 0, total.cast("double") / count).otherwise(F.lit(0.0))
-
-
 def sentiment_from_parts(total: Column, count: Column, threshold: float = 0.1) -> Column:
     """Label from an exact sum: mean > t  <=>  sum > t * count (count > 0)."""
     t = F.lit(Decimal(repr(threshold))).cast(WEIGHT_TYPE)
@@ -223,53 +194,3 @@ def sentiment_from_parts(total: Column, count: Column, threshold: float = 0.1) -
         .when((count > 0) & (total < -bound), "NEGATIVE")
         .otherwise("NEUTRAL")
     )
-
-
-def polarity_by_join(
-    df: DataFrame, text: str, lexicon: DataFrame, row_id: str
-) -> DataFrame:
-    """``df`` plus ``_pol_sum`` and ``_pol_n`` computed by joining words to ``lexicon``.
-
-    For lexicons too large to inline. ``row_id`` must identify rows of ``df`` uniquely. The
-    join is an ordinary equi-join on the word, so adaptive execution may split hot words.
-    """
-    lex = lexicon.select(
-        F.col("word"), F.col("kind"), F.col("weight").cast(WEIGHT_TYPE).alias("weight")
-    )
-    polar = lex.where(F.col("kind") == POLAR).select(
-        F.col("word").alias("_w"), F.col("weight").alias("_pw")
-    )
-    inten = lex.where(F.col("kind") == INTENSIFIER).select(
-        F.col("word").alias("_p1"), F.col("weight").alias("_iw")
-    )
-    neg1 = lex.where(F.col("kind") == NEGATOR).select(
-        F.col("word").alias("_p1"), F.col("weight").alias("_n1")
-    )
-    neg2 = lex.where(F.col("kind") == NEGATOR).select(
-        F.col("word").alias("_p2"), F.col("weight").alias("_n2")
-    )
-    w = words(text)
-    exploded = df.select(
-        F.col(row_id).alias("_rid"), F.posexplode(w).alias("_pos", "_w"), w.alias("_ws")
-    ).select(
-        "_rid",
-        "_w",
-        F.get("_ws", F.col("_pos") - 1).alias("_p1"),
-        F.get("_ws", F.col("_pos") - 2).alias("_p2"),
-    )
-    scored = (
-        exploded.join(polar, "_w")
-        .join(inten, "_p1", "left")
-        .join(neg1, "_p1", "left")
-        .join(neg2, "_p2", "left")
-        .select(
-            "_rid",
-            _contribution(F.col("_pw"), F.col("_iw"), F.coalesce("_n1", "_n2")).alias("_c"),
-        )
-        .groupBy("_rid")
-        .agg(F.sum("_c").cast(SUM_TYPE).alias("_pol_sum"), F.count("*").alias("_pol_n"))
-    )
-    out = df.join(scored, df[row_id] == scored["_rid"], "left").drop("_rid")
-    return out.withColumn(
-        "_pol_sum", F.coalesce("_pol_sum", F.lit(0).cast(SUM_TYPE))
-    ).withColumn("_pol_n", F.coalesce("_pol_n", F.lit(0)).cast("int"))

@@ -79,10 +79,7 @@ def split(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5) -> tuple[Da
 
 
 def load_lexicon(lexicon: DataFrame) -> text.Lexicon:
-    lex = text.collect_lexicon(lexicon)
-    if lex is None:
-        raise ValueError("the classifier needs a lexicon small enough to inline")
-    return lex
+    return text.collect_lexicon(lexicon)
 
 
 def train(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5, **params) -> PipelineModel:

@@ -19,18 +19,6 @@ def utc_day(ts="posted_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def balance(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the session has cores.
-
-    Used before CPU-heavy per-row work. A scan of few large files can yield fewer
-    partitions than cores; on a cluster reading many files this is a no-op.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def score_posts(
     posts: DataFrame,
     lexicon: DataFrame,
@@ -40,20 +28,10 @@ def score_posts(
 ) -> DataFrame:
     """``posts`` plus a ``polarity`` and/or ``label`` column from the word list.
 
-    A lexicon of bounded size is inlined and each row is scored where it lies (see
-    :func:`lakemarts.functions.text.score`); a larger one is joined word by word.
+    Each row is scored where it lies (see :func:`lakemarts.functions.text.score`).
     """
     lex = text.collect_lexicon(lexicon)
-    if lex is not None:
-        return text.score(balance(posts), text_col, lex, polarity, label, rules.SENTIMENT_THRESHOLD)
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    scored = text.polarity_by_join(keyed, text_col, lexicon, "_row").drop("_row")
-    cols = {}
-    if polarity:
-        cols[polarity] = text.polarity_from_parts(F.col("_pol_sum"), F.col("_pol_n"))
-    if label:
-        cols[label] = text.sentiment_from_parts(F.col("_pol_sum"), F.col("_pol_n"), rules.SENTIMENT_THRESHOLD)
-    return scored.withColumns(cols).drop("_pol_sum", "_pol_n")
+    return text.score(posts, text_col, lex, polarity, label, rules.SENTIMENT_THRESHOLD)
 
 
 def with_polarity(posts: DataFrame, lexicon: DataFrame, text_col: str = "post_text") -> DataFrame:
@@ -179,16 +157,3 @@ def lexicon_scorer(lexicon_rows) -> Callable[[pd.Series], pd.Series]:
         return texts.map(score_one)
 
     return scorer
-
-
-def textblob_scorer() -> Callable[[pd.Series], pd.Series]:
-    """Polarity from the TextBlob library, if it is installed (it is an optional extra)."""
-    try:
-        from textblob import TextBlob
-    except ImportError as exc:
-        raise RuntimeError("TextBlob is not installed; pass another scorer") from exc
-
-    def scorer(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda s: float(TextBlob(s).sentiment.polarity))
-
-    return scorer

@@ -111,19 +111,47 @@ SENTIMENT_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_sentiment_rows(spark, inline):
+def test_sentiment_rows(spark):
     posts = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(SENTIMENT_ROWS)], "post_id long, post_text string")
-    lex = _test_lexicon(spark)
-    if inline:
-        out = sentiment.score_posts(posts, lex).orderBy("post_id").collect()
-        got = [(r.polarity, r.sentiment) for r in out]
-    else:
-        joined = text.polarity_by_join(posts, "post_text", lex, "post_id").orderBy("post_id")
-        out = joined.select(
-            text.polarity_from_parts(F.col("_pol_sum"), F.col("_pol_n")).alias("p"),
-            text.sentiment_from_parts(F.col("_pol_sum"), F.col("_pol_n")).alias("s"),
-        ).collect()
-        got = [(r.p, r.s) for r in out]
+    out = sentiment.score_posts(posts, _test_lexicon(spark)).orderBy("post_id").collect()
+    got = [(r.polarity, r.sentiment) for r in out]
     for (t, pol, lab), (p, s) in zip(SENTIMENT_ROWS, got):
         assert abs(p - pol) < 1e-9 and s == lab, (t, p, s)
+
+
+def test_claim_totals_keep_their_tier_in_any_order(spark):
+    """Three claims that leave a gap of exactly 20 %: doubles would add up differently."""
+    from itertools import permutations
+
+    from lakemarts.operators import billing
+
+    bills = spark.createDataFrame([(1, 822.75)], "bill_id long, bill_amount double")
+    for amounts in permutations([649.38, 7.80, 1.02]):
+        claims = spark.createDataFrame([(1, i, a) for i, a in enumerate(amounts)], "bill_id long, claim_id long, claimed_amount double")
+        row = billing.bill_claim_totals(bills, claims.repartition(3)).first()
+        assert (row.claimed_total, row.anomaly_flag) == (658.2, "MEDIUM ANOMALY")
+
+
+def test_loans_without_applicant_id_are_listed_without_a_join(spark):
+    from lakemarts.operators import lending
+
+    people = spark.createDataFrame([(1,), (2,)], "applicant_id long")
+    loans = spark.createDataFrame([(10, 1), (11, 2), (12, 3), (13, None), (14, None)], "loan_id long, applicant_id long")
+    history = spark.createDataFrame([(1,), (1,), (3,)], "applicant_id long")
+    found = {tuple(r) for r in lending.loans_without_history(people, loans, history).collect()}
+    assert found == {(11, 2, "NO_HISTORY"), (12, 3, "NO_APPLICANT"), (13, None, "NO_APPLICANT"), (14, None, "NO_APPLICANT")}
+
+
+def test_a_word_list_of_any_size_gives_the_same_scores(spark):
+    """5,000 more words, made up for the test, change nothing for texts without them."""
+    from lakemarts.operators import sentiment
+
+    schema = "word string, kind string, weight double"
+    few = [("great", "polar", 0.8), ("bad", "polar", -0.7), ("very", "intensifier", 1.5), ("not", "negator", -0.5)]
+    more = few + [(f"zz{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", "polar", 0.5) for i in range(5000)]
+    posts = spark.createDataFrame([("very great, not bad",), ("zzaaa great",), (None,), ("plain",)], "post_text string")
+    scores = [
+        [r.polarity for r in sentiment.with_polarity(posts, spark.createDataFrame(rows, schema)).collect()] for rows in (few, more)
+    ]
+    assert scores[0] == [0.675, 0.8, 0.0, 0.0]
+    assert scores[1] == [0.675, 0.65, 0.0, 0.0]
