@@ -118,7 +118,8 @@ def bill_claim_totals(bills: DataFrame, claims: DataFrame) -> DataFrame:
     """Each bill against the total of its distinct claims, with the tier of the remaining gap.
 
     Claims are aggregated per bill before the join, so a bill with thousands of claims is one
-    row on each side of the join.
+    row on each side of the join. Amounts are added as decimals, so that the order of the rows
+    can't move a gap across the edge of a tier.
     """
     per_bill = (
         claims.select("bill_id", "claim_id", "claimed_amount")
@@ -127,7 +128,7 @@ def bill_claim_totals(bills: DataFrame, claims: DataFrame) -> DataFrame:
         .groupBy("bill_id")
         .agg(
             F.count(F.lit(1)).alias("claims"),
-            F.sum("claimed_amount").alias("claimed_total"),
+            F.sum(F.col("claimed_amount").cast("decimal(20,4)")).cast("double").alias("claimed_total"),
         )
     )
     distinct_bills = bills.select("bill_id", "bill_amount").dropDuplicates()
@@ -178,5 +179,19 @@ def insurer_claim_summary(claims: DataFrame) -> DataFrame:
     return distinct_claims.groupBy("insurer", "claim_status").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count_distinct("bill_id").alias("bills"),
-        F.sum("claimed_amount").alias("claimed_total"),
+        F.sum(F.col("claimed_amount").cast("decimal(20,4)")).cast("double").alias("claimed_total"),
+    )
+
+
+def late_claim_arrivals(claims: DataFrame, days: int = 2) -> DataFrame:
+    """Per insurer and month of filing, the claims received more than ``days`` x 24 hours later.
+
+    Repeated rows of a claim count once. Claims without an insurer are a group of their own.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
+    late = claims.where(delay > days * 86_400_000_000).dropDuplicates(["claim_id"])
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / 86_400_000_000).cast("int")), "month")
+    return late.groupBy(insurer_key().alias("insurer"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("late_claims"),
+        F.sum(F.col("claimed_amount").cast("decimal(20,4)")).cast("double").alias("held_back_amount"),
     )

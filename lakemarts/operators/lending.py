@@ -104,22 +104,26 @@ def scorecard_distribution(applicants: DataFrame, loans: DataFrame, history: Dat
 def loans_without_history(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
     """Loans that yield no joined row, with the reason (NO_APPLICANT or NO_HISTORY).
 
-    Both lookups are left joins against distinct key sets, so no loan row is multiplied.
+    Both lookups are left joins against distinct key sets, so no loan row is multiplied. Loans
+    without an applicant id need no lookup; in a join, they would all go to one task.
     """
+    nobody = loans.where(F.col("applicant_id").isNull()).select(
+        "loan_id", "applicant_id", F.lit("NO_APPLICANT").alias("reason")
+    )
     known = applicants.select("applicant_id").distinct().withColumn("_has_applicant", F.lit(True))
     reported = history.select("applicant_id").distinct().withColumn("_has_history", F.lit(True))
     joined = (
-        loans.select("loan_id", "applicant_id")
+        loans.where(F.col("applicant_id").isNotNull())
+        .select("loan_id", "applicant_id")
         .join(known, "applicant_id", "left")
         .join(reported, "applicant_id", "left")
     )
-    return joined.where(
-        F.col("_has_applicant").isNull() | F.col("_has_history").isNull()
-    ).select(
+    missing = joined.where(F.col("_has_applicant").isNull() | F.col("_has_history").isNull()).select(
         "loan_id",
         "applicant_id",
         F.when(F.col("_has_applicant").isNull(), "NO_APPLICANT").otherwise("NO_HISTORY").alias("reason"),
     )
+    return missing.unionByName(nobody)
 
 
 def applicant_exposure(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:

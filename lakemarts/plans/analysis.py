@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.operators import billing, inventory, lending, records, sentiment
+from lakemarts.schemas import SOURCE_TABLES, SOURCES
 from lakemarts.session import join_path, run_concurrently, work_dir
+from lakemarts.sources import lake
 from lakemarts.sources.lake import RESULTS_ZONE, read_table, write_table
 from lakemarts.sources.tables import read_source
 
@@ -159,9 +161,15 @@ def _lake(spark, lake_root, name):
 
 
 def domain_analytics(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """Run the daily analysis over the tables in ``root``; rows written per result."""
-    tables = {n: read_source(spark, root, n) for n in INPUTS}
-    return analyse(spark, tables, _lake(spark, lake_root, "domain_analytics")).counts()
+    """Run the daily analysis over the lake's copies of the tables; rows written per result.
+
+    The seven tables in ``root`` are landed in the lake first. The word list is read from ``root``.
+    """
+    lake_root = _lake(spark, lake_root, "domain_analytics")
+    lake.snapshot_ingest(spark, {n: read_source(spark, root, n) for n in SOURCE_TABLES}, lake_root).collect()
+    tables = lake.read_raw_tables(spark, lake_root, {n: SOURCES[n] for n in SOURCE_TABLES})
+    tables["sentiment_lexicon"] = read_source(spark, root, "sentiment_lexicon")
+    return analyse(spark, tables, lake_root).counts()
 
 
 def inventory_analytics(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH bills AS (SELECT DISTINCT bill_id, bill_amount FROM hospital_bills),
 claims AS (SELECT DISTINCT * FROM insurance_claims WHERE bill_id IS NOT NULL),
 per_bill AS (
-  SELECT bill_id, CAST(count(DISTINCT claim_id) AS BIGINT) AS claims, sum(claimed_amount) AS claimed_total
+  SELECT bill_id, CAST(count(DISTINCT claim_id) AS BIGINT) AS claims, CAST(sum(CAST(claimed_amount AS DECIMAL(20, 4))) AS DOUBLE) AS claimed_total
   FROM claims GROUP BY bill_id
 ),
 t AS (

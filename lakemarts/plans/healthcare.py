@@ -120,3 +120,8 @@ def expiring_stock_by_branch(spark: SparkSession, root: str, as_of=rules.INVENTO
 def branch_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Branch spellings that differ only in case or outer spaces, with their rows."""
     return inventory.branch_name_variants(_medicines(spark, root))
+
+
+def late_claim_arrivals(spark: SparkSession, root: str, days: int = 2) -> DataFrame:
+    """Claims that reached the lake days after filing, per insurer and month."""
+    return billing.late_claim_arrivals(read_source(spark, root, "insurance_claims"), days)

@@ -10,7 +10,7 @@ from lakemarts.session import join_path, work_dir
 from lakemarts.sources import lake, warehouse
 from lakemarts.sources.tables import read_source
 
-DEFAULT_DATABASE = "enterprise_dw"
+DEFAULT_DATABASE = "lake_marts"
 
 
 def snapshot_ingest(spark: SparkSession, root: str, lake_root: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -1,7 +1,7 @@
 """Catalog tables for the warehouse: publish results and count their rows.
 
 A table is published by writing its rows to a new, uniquely named version folder and then
-pointing the catalog table at that folder. Readers see either the old or the new version,
+replacing the catalog entry, a view of that folder, by one statement, also when columns change. Readers see either the old or the new version,
 never a half-written one, and a failed run leaves the previous table in place. Version
 folders of earlier runs are kept; retiring them is an operational choice.
 """
@@ -45,15 +45,7 @@ def write_version(df: DataFrame, location: str, table: str) -> str:
 def point_table(spark: SparkSession, database: str, table: str, version: str) -> str:
     """Make ``database.table`` read the fully written ``version`` folder."""
     full = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        current = spark.table(full).schema
-        fresh = spark.read.parquet(version).schema
-        if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in fresh]:
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
-            spark.sql(f"REFRESH TABLE {full}")
-            return version
-        spark.sql(f"DROP TABLE {full}")
-    spark.catalog.createTable(f"{database}.{table}", path=version, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.{_quote(version)}")
     return version
 
 

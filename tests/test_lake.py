@@ -145,3 +145,13 @@ def test_source_validation_fails_on_missing_column(spark, scratch):
     bad = {"medicines": spark.range(3).withColumnRenamed("id", "not_the_key")}
     with pytest.raises(ValueError, match="medicine_id"):
         quality.source_validation(spark, bad, scratch)
+
+
+def test_publishing_other_columns_replaces_the_table_at_once(spark, scratch):
+    from lakemarts.sources import warehouse
+
+    name = "columns_change"
+    warehouse.publish(spark, {"facts": spark.createDataFrame([(1,)], "a int")}, name, scratch)
+    warehouse.publish(spark, {"facts": spark.createDataFrame([("x", 2.0), ("y", 3.0)], "b string, c double")}, name, scratch)
+    assert spark.table(f"{name}.facts").columns == ["b", "c"]
+    assert spark.table(f"{name}.facts").count() == 2
