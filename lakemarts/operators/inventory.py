@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakemarts.functions import rules
 
@@ -107,3 +108,48 @@ def branch_name_variants(medicines: DataFrame) -> DataFrame:
         keyed.join(spellings.where(F.col("_spellings") > 1), "canonical")
         .select("canonical", "branch", "rows")
     )
+
+
+def stock_transfer_plan(
+    medicines: DataFrame, as_of=rules.INVENTORY_AS_OF, threshold: int = rules.STOCK_THRESHOLD
+) -> DataFrame:
+    """Units of each medicine that branches above ``threshold`` send to branches below it.
+
+    Spare and lacking units of a medicine are each numbered through the branches in name order,
+    and unit i goes to unit i. Expired stock and rows without a medicine, branch or quantity are
+    left out.
+
+    A branch takes up a range of numbers. The ends of all ranges cut them into stretches with one
+    sender and one receiver each, which one pass over the sorted ends finds: branches are never
+    paired, and a medicine has at most one row per branch.
+    """
+    known = (
+        F.col("medicine_name").isNotNull()
+        & F.col("branch").isNotNull()
+        & F.col("stock_quantity").isNotNull()
+        & ~F.coalesce(F.col("expiry_date") < rules._date(as_of), F.lit(False))
+    )
+    surplus = (
+        medicines.where(known)
+        .dropDuplicates(["medicine_id"])
+        .groupBy("medicine_name", F.lower(F.trim("branch")).alias("branch"))
+        .agg((F.sum(F.col("stock_quantity").cast("long")) - threshold).alias("surplus"))
+        .where(F.col("surplus") != 0)
+    )
+    in_name_order = Window.partitionBy("medicine_name", F.col("surplus") > 0).orderBy("branch")
+    ends = (
+        surplus.withColumn("end", F.sum(F.abs("surplus")).over(in_name_order))
+        .groupBy("medicine_name", "end")
+        .agg(
+            F.max(F.when(F.col("surplus") > 0, F.col("branch"))).alias("from_branch"),
+            F.max(F.when(F.col("surplus") < 0, F.col("branch"))).alias("to_branch"),
+        )
+    )
+    from_last = Window.partitionBy("medicine_name").orderBy(F.col("end").desc())
+    so_far = from_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ends.select(
+        "medicine_name",
+        F.last("from_branch", ignorenulls=True).over(so_far).alias("from_branch"),
+        F.last("to_branch", ignorenulls=True).over(so_far).alias("to_branch"),
+        (F.col("end") - F.lead("end", 1, 0).over(from_last)).alias("units"),
+    ).where(F.col("from_branch").isNotNull() & F.col("to_branch").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakemarts.functions import rules
 from lakemarts.schemas import LOAN_RESULT_COLUMNS
@@ -160,3 +161,56 @@ def applicant_exposure(applicants: DataFrame, loans: DataFrame, history: DataFra
         .join(per_history, "applicant_id")
         .select("applicant_id", "loans", "total_loan_amount", worst.alias("worst_risk_level"))
     )
+
+
+def loan_risk_at_application(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
+    """Each loan of a known applicant, tiered by the credit report known on the day of application.
+
+    That is the applicant's latest report up to the day, and of several on one day the one with
+    the most defaults. Loans without an earlier report are tiered by credit score alone.
+
+    Reports and applications are reduced to one row per applicant and day before they are put in
+    order, so an applicant's group has at most two rows a day, however many loans they have.
+    """
+    reports = (
+        history.where(F.col("applicant_id").isNotNull() & F.col("reported_on").isNotNull())
+        .groupBy("applicant_id", "reported_on")
+        .agg(F.max("previous_defaults").alias("previous_defaults"))
+        .select(
+            "applicant_id",
+            F.col("reported_on").alias("applied_on"),
+            F.lit(False).alias("_asked"),
+            F.struct("reported_on", "previous_defaults").alias("_report"),
+        )
+    )
+    asked = (
+        loans.where(F.col("applicant_id").isNotNull())
+        .select("applicant_id", "applied_on")
+        .distinct()
+        .withColumn("_asked", F.lit(True))
+    )
+    so_far = (
+        Window.partitionBy("applicant_id")
+        .orderBy("applied_on", "_asked")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    known = (
+        reports.unionByName(asked, allowMissingColumns=True)
+        .withColumn("_report", F.last("_report", ignorenulls=True).over(so_far))
+        .where("_asked")
+        .select("applicant_id", "applied_on", "_report.*")
+    )
+    return (
+        loans.select("loan_id", "applicant_id", "applied_on")
+        .join(applicants.select("applicant_id", "credit_score"), "applicant_id")
+        .join(known, ["applicant_id", "applied_on"], "left")
+        .select(
+            "loan_id",
+            "applicant_id",
+            "applied_on",
+            "credit_score",
+            "reported_on",
+            "previous_defaults",
+            rules.risk_level().alias("risk_level"),
+        )
+    )

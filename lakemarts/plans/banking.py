@@ -71,3 +71,8 @@ def loans_without_history(spark: SparkSession, root: str) -> DataFrame:
 def applicant_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per applicant: loans, total borrowed and worst risk tier."""
     return lending.applicant_exposure(*_three(spark, root))
+
+
+def loan_risk_at_application(spark: SparkSession, root: str) -> DataFrame:
+    """Each loan tiered once, by what was known on the day of application."""
+    return lending.loan_risk_at_application(*_three(spark, root))

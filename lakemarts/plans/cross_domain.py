@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.functions import rules
-from lakemarts.operators import quality, records
+from lakemarts.operators import overview, pseudonyms, quality, records
 from lakemarts.schemas import SOURCE_TABLES
 from lakemarts.session import work_dir
-from lakemarts.sources.tables import read_source
+from lakemarts.sources.tables import read_source, read_sources
 
 _ALL = [
     "medicines",
@@ -77,3 +77,15 @@ def raw_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
 def join_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, distinct, repeated and parentless values of every key and reference column."""
     return quality.join_key_profile(_tables(spark, root))
+
+
+def monthly_domain_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly key figures of billing, lending and social posts, side by side."""
+    names = ["hospital_bills", "insurance_claims", "loan_details", "social_posts", "sentiment_lexicon"]
+    return overview.monthly_domain_overview(*read_sources(spark, root, *names))
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, key: bytes, out_dir: str | None = None) -> DataFrame:
+    """Copy bills, applicants and posts with tokens for the names; the token of every row."""
+    out_dir = out_dir or work_dir(spark, "pseudonymised_copy")
+    return pseudonyms.pseudonymised_copy(spark, _tables(spark, root, list(pseudonyms.PERSON_COLUMNS)), key, out_dir)

@@ -125,3 +125,8 @@ def branch_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def late_claim_arrivals(spark: SparkSession, root: str, days: int = 2) -> DataFrame:
     """Claims that reached the lake days after filing, per insurer and month."""
     return billing.late_claim_arrivals(read_source(spark, root, "insurance_claims"), days)
+
+
+def stock_transfer_plan(spark: SparkSession, root: str, as_of=rules.INVENTORY_AS_OF) -> DataFrame:
+    """Units of each medicine that well-stocked branches send to understocked ones."""
+    return inventory.stock_transfer_plan(_medicines(spark, root), as_of)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemarts.operators import star_schema
 from lakemarts.plans import analysis
 from lakemarts.schemas import SOURCE_TABLES, SOURCES
 from lakemarts.session import join_path, work_dir
@@ -11,6 +12,7 @@ from lakemarts.sources import lake, warehouse
 from lakemarts.sources.tables import read_source
 
 DEFAULT_DATABASE = "lake_marts"
+STAR_DATABASE = "lake_star"
 
 
 def snapshot_ingest(spark: SparkSession, root: str, lake_root: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -70,3 +72,12 @@ def full_refresh(
     out = analysis.analyse(spark, landed, lake_root)
     warehouse.publish(spark, _published(out), database, join_path(lake_root, "warehouse"))
     return warehouse.table_counts(spark, database, list(warehouse.WAREHOUSE_TABLES))
+
+
+def star_schema_build(
+    spark: SparkSession, root: str, database: str = STAR_DATABASE, location: str | None = None
+) -> DataFrame:
+    """Publish five fact and six dimension tables over all domains; rows per table."""
+    location = location or work_dir(spark, "star_schema_build")
+    tables = {f.source: read_source(spark, root, f.source) for f in star_schema.FACTS.values()}
+    return star_schema.build(spark, tables, database, location)

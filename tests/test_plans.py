@@ -15,12 +15,12 @@ def _plan(df) -> str:
 
 BATCH_JOBS = [
     (healthcare, "billing_summary"), (healthcare, "billing_fact"), (healthcare, "bill_claim_totals"),
-    (healthcare, "orphan_claims"), (healthcare, "unclaimed_bills"), (healthcare, "inventory_value_by_branch"),
+    (healthcare, "orphan_claims"), (healthcare, "unclaimed_bills"), (healthcare, "inventory_value_by_branch"), (healthcare, "stock_transfer_plan"),
     (banking, "loan_fact"), (banking, "risk_profile"), (banking, "applicant_exposure"),
-    (banking, "loans_without_history"), (banking, "loan_scorecard"),
+    (banking, "loans_without_history"), (banking, "loan_scorecard"), (banking, "loan_risk_at_application"),
     (social, "post_sentiment"), (social, "brand_sentiment_daily"), (social, "post_polarity"), (social, "top_posters"),
     (cross_domain, "anomaly_flags"), (cross_domain, "rule_crosstab"), (cross_domain, "join_key_profile"),
-    (cross_domain, "common_records"),
+    (cross_domain, "common_records"), (cross_domain, "monthly_domain_overview"),
 ]
 
 
