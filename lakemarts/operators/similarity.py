@@ -6,19 +6,12 @@ Posts are reduced to the set of their a-z words (lower-cased); only sets of at l
 
 1. Posts with identical word sets form a *class*; every pair inside a class has
    similarity 1. Classes are found with a hash aggregation, never by comparing posts.
-2. Candidate class pairs come from one of two generators, and every candidate is verified
-   with exact integer arithmetic (so every returned pair truly qualifies):
-
-   * ``"lsh"`` (default): MinHash signatures cut into bands (Broder 1997; Indyk and
-     Motwani 1998). Classes sharing a band bucket are candidates. With 20 bands of 5
-     hashes a pair at exactly the threshold 0.8 is missed with probability about 4e-4,
-     less the more similar it is. Works whatever the vocabulary.
-   * ``"prefix"``: exact prefix filtering. Tokens are ordered rarest first, and two sets
-     with Jaccard >= t must share a token among the first ``|A| - ceil(t|A|) + 1`` of each
-     (Chaudhuri et al., ICDE 2006; Bayardo et al., WWW 2007). It never misses a pair, but
-     on a small vocabulary the prefix tokens are common and candidates approach all pairs.
-
-   Both restrict candidates by the size bound ``t|A| <= |B| <= |A|/t``; neither caps them.
+2. Candidate class pairs agree in part of their words (after Arasu et al., VLDB 2006). Two sets
+   with similarity t differ in at most ``(|A| + |B|) (1 - t) / (1 + t)`` words. A hash deals all
+   words into more than half as many groups, so in one group at most one word differs. That
+   group is dealt into parts, of which all but one are then equal. So each set has one
+   signature per group and part left out, and similar sets share at least one: no pair is
+   missed. Every candidate is then verified with exact integer arithmetic.
 3. Post pairs expand class pairs (the output itself); groups are connected components of
    the class graph, computed by iterative minimum-label propagation with checkpoints, so
    the group query never materialises post pairs.
@@ -26,17 +19,19 @@ Posts are reduced to the set of their a-z words (lower-cased); only sets of at l
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakemarts.functions import text
 from lakemarts.session import materialize
 
-# Posts per task when expanding the pairs inside one class.
-PAIRS_PER_SALT = 2_000
+# Posts of a class that one task pairs with those of another.
+SLICE_POSTS = 2_000
+# Parts of a group; more of them make signatures rarer and more numerous.
+PARTS = 4
 
 
 def _frac(threshold) -> Fraction:
@@ -48,9 +43,7 @@ def distinct_post_words(posts: DataFrame, min_words: int = 5) -> DataFrame:
 
     Repeated deliveries collapse to one row per ``post_id`` (the earliest delivery with text).
     """
-    from lakemarts.operators.sentiment import balance
-
-    first = balance(posts.select("post_id", "post_text", "ingested_at")).groupBy("post_id").agg(
+    first = posts.groupBy("post_id").agg(
         F.min_by("post_text", F.struct(F.col("post_text").isNull(), F.col("ingested_at"))).alias("post_text")
     )
     sets = first.select("post_id", text.distinct_words("post_text").alias("words"))
@@ -72,107 +65,66 @@ def word_set_classes(post_words: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classes.select("class_id", "words", F.size("words").alias("n_words"), "posts"), members
 
 
-def _prefix_candidates(classes: DataFrame, num: int, den: int) -> DataFrame:
-    tokens = classes.select("class_id", "n_words", F.explode("words").alias("token"))
-    df = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(df, "token").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("class_id").orderBy("df", "token"))
-    )
-    # prefix length |A| - ceil(t|A|) + 1, in integers
-    ceil_t = (F.col("n_words") * num + (den - 1)) / den
-    prefix = ranked.where(F.col("_rank") <= F.col("n_words") - F.floor(ceil_t) + 1).select(
-        "token", "class_id", "n_words"
-    )
-    a = prefix.select("token", F.col("class_id").alias("class_a"), F.col("n_words").alias("n_a"))
-    b = prefix.select("token", F.col("class_id").alias("class_b"), F.col("n_words").alias("n_b"))
-    return a.join(b, "token").select("class_a", "n_a", "class_b", "n_b")
-
-
-MERSENNE_31 = (1 << 31) - 1
+def _bits(hashes: Column, shift: int, count) -> Column:
+    """A number below ``count`` from a hash; different shifts give independent ones."""
+    return F.pmod(F.shiftrightunsigned(hashes, shift), F.lit(count) if isinstance(count, int) else count)
 
 
-def _coefficients(num_hashes: int, seed: int) -> tuple[list[int], list[int]]:
-    """Multipliers in [1, p) and offsets in [0, p) for the universal hash family mod p."""
-    import random
+def _signatures(classes: DataFrame, t: Fraction) -> DataFrame:
+    """``(class_id, n_words, sketch, smaller, signature)``: equal for similar sets at least once.
 
-    rng = random.Random(seed)
-    a = [rng.randrange(1, MERSENNE_31) for _ in range(num_hashes)]
-    b = [rng.randrange(0, MERSENNE_31) for _ in range(num_hashes)]
-    return a, b
-
-
-def word_hashes(words, seed: int = 17):
-    """Each word hashed once to an integer in [0, p), p = 2^31 - 1."""
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(MERSENNE_31)))
-
-
-def minhash(hashes, num_hashes: int, seed: int = 17):
-    """MinHash signature from an array of word hashes (see :func:`word_hashes`).
-
-    Hash function i is ``(a_i * x + b_i) mod p`` with a_i, b_i below p (a universal family,
-    Carter and Wegman 1979), so no step can overflow a 64-bit integer. The signature holds,
-    per function, the minimum over the words. ``hashes`` should be a column reference: an
-    expression here would be evaluated again for every hash function.
+    Sets are compared on levels of size, each 1/t times the one below, so similar sets are on
+    the same level or on neighbouring ones. A set has signatures for its own level, on which it
+    can be the smaller of a pair, and for the one below. ``sketch`` flips one of 64 bits per word.
     """
-    a, b = _coefficients(num_hashes, seed)
-    av = F.array(*[F.lit(v).cast("long") for v in a])
-    bv = F.array(*[F.lit(v).cast("long") for v in b])
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(num_hashes)),
-        lambda i: F.array_min(
-            F.transform(hashes, lambda h: F.pmod(F.element_at(av, i) * h + F.element_at(bv, i), F.lit(MERSENNE_31)))
+    width = math.log(1 / t * 1.001)  # a little more than 1/t, so that rounding can't part a pair
+    own = F.floor(F.log("n_words") / width)
+    largest = F.exp((F.col("level") + 1) * width)
+    differing = largest * float((1 + 1 / t) * (1 - t) / (1 + t)) + 1e-6
+    flipped = F.aggregate(
+        "hashes",
+        F.lit(0).cast("long"),
+        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), _bits(h, 40, 64).cast("int"))),
+    )
+    levels = (
+        classes.select("class_id", "n_words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+        .select("*", flipped.alias("sketch"), F.explode(F.array(own, own - 1)).alias("level"))
+        .withColumns({"smaller": F.col("level") == own, "groups": F.floor(differing / 2) + 1})
+    )
+    # Besides the words, each group gets a 0, which changes no signature: groups may have no word.
+    dealt = F.concat(
+        F.transform("hashes", lambda h: F.struct(_bits(h, 0, F.col("groups")).alias("group"), h.alias("h"))),
+        F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("groups") - 1),
+            lambda g: F.struct(g.alias("group"), F.lit(0).cast("long").alias("h")),
         ),
     )
-
-
-HASHES = "_word_hashes"
-
-
-def with_word_hashes(classes: DataFrame, seed: int = 17) -> DataFrame:
-    """``classes`` plus the hashed words used by the MinHash signature."""
-    return classes.withColumn(HASHES, word_hashes(F.col("words"), seed))
-
-
-def _lsh_candidates(classes: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
-    if HASHES in classes.columns:
-        hashed = classes
-    else:
-        # materialised word hashes keep the signature from re-hashing words per function
-        hashed = materialize(with_word_hashes(classes, seed))
-    sig = minhash(F.col(HASHES), bands * rows, seed)
-    bucket = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice(F.col("_sig"), j * rows + 1, F.lit(rows))),
-    )
-    keyed = materialize(
-        hashed.select("class_id", "n_words", sig.alias("_sig")).select(
-            "class_id", "n_words", F.posexplode(bucket).alias("band", "bucket")
-        )
+    key = ["class_id", "n_words", "sketch", "level", "smaller"]
+    others = [F.bit_xor(F.when(_bits(F.col("h"), 20, PARTS) != p, F.col("h")).otherwise(0)) for p in range(PARTS)]
+    grouped = levels.select(*key, F.inline(dealt)).groupBy(*key, "group").agg(F.array(*others).alias("others"))
+    return grouped.select(*key, "group", F.posexplode("others").alias("part", "words")).select(
+        "class_id", "n_words", "sketch", "smaller", F.xxhash64("level", "group", "part", "words").alias("signature")
     )
-    a = keyed.select("band", "bucket", F.col("class_id").alias("class_a"), F.col("n_words").alias("n_a"))
-    b = keyed.select("band", "bucket", F.col("class_id").alias("class_b"), F.col("n_words").alias("n_b"))
-    return a.join(b, ["band", "bucket"]).select("class_a", "n_a", "class_b", "n_b")
 
 
-def similar_classes(
-    classes: DataFrame, threshold=0.8, method: str = "lsh", bands: int = 20, rows: int = 5, seed: int = 17
-) -> DataFrame:
+def similar_classes(classes: DataFrame, threshold=0.8) -> DataFrame:
     """``(class_a, class_b, inter, union)`` for class pairs ``a < b`` with Jaccard >= threshold."""
     t = _frac(threshold)
     num, den = t.numerator, t.denominator
-    if method == "prefix":
-        pairs = _prefix_candidates(classes, num, den)
-    elif method == "lsh":
-        pairs = _lsh_candidates(classes, bands, rows, seed)
-    else:
-        raise ValueError(f"unknown candidate method {method!r}")
+    signed = materialize(_signatures(classes, t))
+    a, b = (signed.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in signed.columns[:-1]]) for x in "ab")
+    # Each word in which two sets differ flips one bit, so sketches are no further apart than sets.
+    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
     candidates = (
-        pairs.where(
-            (F.col("class_a") < F.col("class_b"))
-            & (F.col("n_b") * den >= F.col("n_a") * num)
-            & (F.col("n_a") * den >= F.col("n_b") * num)
+        a.join(b, "signature")
+        .where(
+            (F.col("class_id_a") < F.col("class_id_b"))
+            & (F.col("smaller_a") | F.col("smaller_b"))
+            & (F.col("n_words_b") * den >= F.col("n_words_a") * num)
+            & (F.col("n_words_a") * den >= F.col("n_words_b") * num)
+            & (apart * (den + num) <= (F.col("n_words_a") + F.col("n_words_b")) * (den - num))
         )
-        .select("class_a", "class_b")
+        .select(F.col("class_id_a").alias("class_a"), F.col("class_id_b").alias("class_b"))
         .distinct()
     )
     wa = classes.select(F.col("class_id").alias("class_a"), F.col("words").alias("wa"))
@@ -190,45 +142,32 @@ def similar_classes(
     return verified.where(F.col("inter") * den >= F.col("union") * num)
 
 
-def near_duplicate_pairs(posts: DataFrame, threshold=0.8, min_words: int = 5, method: str = "lsh") -> DataFrame:
+def near_duplicate_pairs(posts: DataFrame, threshold=0.8, min_words: int = 5) -> DataFrame:
     """``(post_id_a, post_id_b, similarity)`` for every near-duplicate pair, ``a < b``.
 
-    Pairs inside a class (similarity 1) are expanded with the class split into salted
-    slices of about :data:`PAIRS_PER_SALT` posts, so a class holding a large share of all
-    posts spreads its pairs over many tasks.
+    Classes are cut into slices of about :data:`SLICE_POSTS` posts, and slices are paired, so
+    the pairs of classes that hold a large share of all posts spread over many tasks.
     """
-    post_words = distinct_post_words(posts, min_words)
-    classes, members = word_set_classes(post_words)
-    classes = materialize(with_word_hashes(classes))
-    sizes = classes.select("class_id", "posts").where(F.col("posts") > 1)
-    salts = sizes.withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("posts") / PAIRS_PER_SALT)).cast("int"))
-    left = members.join(salts.select("class_id", "_salts"), "class_id").withColumn(
-        "_salt", F.pmod(F.xxhash64("post_id"), F.col("_salts")).cast("int")
+    classes, members = word_set_classes(distinct_post_words(posts, min_words))
+    classes = materialize(classes)
+    slices = classes.select("class_id", F.ceil(F.col("posts") / SLICE_POSTS).alias("slices"))
+    sliced = members.join(slices, "class_id").select(
+        "class_id", F.pmod(F.xxhash64("post_id"), F.col("slices")).alias("slice"), "post_id"
     )
-    right = members.join(salts.select("class_id", "_salts"), "class_id").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    alike = classes.where(F.col("posts") > 1).select(
+        F.col("class_id").alias("class_a"), F.col("class_id").alias("class_b"), F.lit(1.0).alias("similarity")
     )
-    within = (
-        left.select("class_id", "_salt", F.col("post_id").alias("post_id_a"))
-        .join(right.select("class_id", "_salt", F.col("post_id").alias("post_id_b")), ["class_id", "_salt"])
-        .where(F.col("post_id_a") < F.col("post_id_b"))
-        .select("post_id_a", "post_id_b", F.lit(1.0).alias("similarity"))
+    pairs = alike.unionByName(
+        similar_classes(classes, threshold).select("class_a", "class_b", (F.col("inter") / F.col("union")).alias("similarity"))
     )
-    sim = similar_classes(classes, threshold, method).withColumn(
-        "similarity", F.col("inter").cast("double") / F.col("union")
-    )
-    ma = members.select(F.col("class_id").alias("class_a"), F.col("post_id").alias("pa"))
-    mb = members.select(F.col("class_id").alias("class_b"), F.col("post_id").alias("pb"))
-    across = (
-        sim.join(ma, "class_a")
-        .join(mb, "class_b")
-        .select(
-            F.least("pa", "pb").alias("post_id_a"),
-            F.greatest("pa", "pb").alias("post_id_b"),
-            "similarity",
-        )
+    for side in "ab":
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias(f"slice_{side}")
+        pairs = pairs.join(slices.withColumnRenamed("class_id", f"class_{side}"), f"class_{side}").select(*pairs.columns, each)
+    for side in "ab":
+        pairs = pairs.join(sliced.toDF(f"class_{side}", f"slice_{side}", f"post_{side}"), [f"class_{side}", f"slice_{side}"])
+    return pairs.where((F.col("class_a") != F.col("class_b")) | (F.col("post_a") < F.col("post_b"))).select(
+        F.least("post_a", "post_b").alias("post_id_a"), F.greatest("post_a", "post_b").alias("post_id_b"), "similarity"
     )
-    return within.unionByName(across)
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
@@ -275,9 +214,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             return labels
 
 
-def near_duplicate_groups(
-    spark: SparkSession, posts: DataFrame, threshold=0.8, min_words: int = 5, method: str = "lsh"
-) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, posts: DataFrame, threshold=0.8, min_words: int = 5) -> DataFrame:
     """``(post_id, group_id, group_size)`` for posts in a near-duplicate group of two or more.
 
     ``group_id`` is the smallest post_id of the group. Labels are propagated only among
@@ -285,8 +222,8 @@ def near_duplicate_groups(
     """
     post_words = distinct_post_words(posts, min_words)
     classes, members = word_set_classes(post_words)
-    classes = materialize(with_word_hashes(classes))
-    edges = similar_classes(classes, threshold, method).select(F.col("class_a").alias("src"), F.col("class_b").alias("dst"))
+    classes = materialize(classes)
+    edges = similar_classes(classes, threshold).select(F.col("class_a").alias("src"), F.col("class_b").alias("dst"))
     edges = materialize(edges)
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     labels = connected_components(spark, linked, edges)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import random
 import re
 from fractions import Fraction
 
-import pytest
+from pyspark.sql import functions as F
 
 from lakemarts.plans import social
 from lakemarts.operators import similarity
@@ -60,25 +61,23 @@ def _groups(pairs):
     return out
 
 
-def _check(spark, posts, method):
+def _check(spark, posts):
     rows = [(r.post_id, r.post_text, r.ingested_at) for r in posts.select("post_id", "post_text", "ingested_at").collect()]
     expected = _brute_force(rows)
-    got = {(r.post_id_a, r.post_id_b): r.similarity for r in similarity.near_duplicate_pairs(posts, method=method).collect()}
+    got = {(r.post_id_a, r.post_id_b): r.similarity for r in similarity.near_duplicate_pairs(posts).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
-    groups = {r.post_id: (r.group_id, r.group_size) for r in similarity.near_duplicate_groups(spark, posts, method=method).collect()}
+    groups = {r.post_id: (r.group_id, r.group_size) for r in similarity.near_duplicate_groups(spark, posts).collect()}
     assert groups == _groups(expected)
     return len(expected)
 
 
-@pytest.mark.parametrize("method", ["lsh", "prefix"])
-def test_against_brute_force_on_small_tables(spark, testdata, method):
+def test_against_brute_force_on_small_tables(spark, testdata):
     posts = read_source(spark, os.path.join(testdata, "sf0.001"), "social_posts")
-    assert _check(spark, posts, method) > 0
+    assert _check(spark, posts) > 0
 
 
-@pytest.mark.parametrize("method", ["lsh", "prefix"])
-def test_edge_cases(spark, method):
+def test_edge_cases(spark):
     t = dt.datetime(2024, 1, 1)
     # Invented posts for the test: exact copies, a chain a~b~c where a and c are not
     # similar, texts that differ only in case, punctuation or repeated words, and short ones.
@@ -97,13 +96,31 @@ def test_edge_cases(spark, method):
     rows = [(k, "b", "web", None, "u", v, t, t, None) for k, v in texts.items()]
     rows.append((1, "b", "web", None, "u", texts[1], t, t + dt.timedelta(days=1), None))
     posts = spark.createDataFrame(rows, SOCIAL_POSTS)
-    _check(spark, posts, method)
-    pairs = {(r.post_id_a, r.post_id_b) for r in similarity.near_duplicate_pairs(posts, method=method).collect()}
+    _check(spark, posts)
+    pairs = {(r.post_id_a, r.post_id_b) for r in similarity.near_duplicate_pairs(posts).collect()}
     assert (1, 4) in pairs and (9, 10) in pairs and (1, 3) not in pairs
-    groups = {r.post_id: r.group_id for r in similarity.near_duplicate_groups(spark, posts, method=method).collect()}
+    groups = {r.post_id: r.group_id for r in similarity.near_duplicate_groups(spark, posts).collect()}
     assert groups[3] == 1 and 5 not in groups
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    """Thousands of made-up pairs of word sets whose similarity is exactly 0.8, of many sizes."""
+    draw = random.Random(3)
+    rows, pairs = [], set()
+    for i in range(3_000):
+        shared = 4 * draw.randint(1, 40)
+        words = draw.sample(range(10**6), shared + shared // 4)
+        alone = draw.randint(0, shared // 4)  # words that only the first has; the second has the rest
+        for j, own in enumerate((words[shared : shared + alone], words[shared + alone :])):
+            rows.append((2 * i + j, sorted(f"w{w}" for w in words[:shared] + own)))
+        if min(len(rows[-1][1]), len(rows[-2][1])) >= 5:
+            pairs.add((2 * i, 2 * i + 1))
+    classes = spark.createDataFrame(rows, "class_id long, words array<string>").withColumn("n_words", F.size("words"))
+    found = similarity.similar_classes(classes.where("n_words >= 5")).collect()
+    assert {(r.class_a, r.class_b) for r in found} == pairs
+    assert all(5 * r.inter == 4 * r.union for r in found)
+
+
 def test_jobs_return_documented_columns(spark, testdata):
     root = os.path.join(testdata, "sf0.001")
     assert social.near_duplicate_posts(spark, root).columns == ["post_id_a", "post_id_b", "similarity"]
