@@ -46,7 +46,8 @@ def distinct_post_words(posts: DataFrame, min_words: int = 5) -> DataFrame:
     first = posts.groupBy("post_id").agg(
         F.min_by("post_text", F.struct(F.col("post_text").isNull(), F.col("ingested_at"))).alias("post_text")
     )
-    sets = first.select("post_id", text.distinct_words("post_text").alias("words"))
+    # Stored before the filter, which would otherwise split every text a second time.
+    sets = materialize(first.select("post_id", text.distinct_words("post_text").alias("words")))
     return sets.where(F.size("words") >= min_words)
 
 
@@ -57,7 +58,7 @@ def word_set_classes(post_words: DataFrame) -> tuple[DataFrame, DataFrame]:
     set), ``words``, ``n_words`` and ``posts`` (member count); ``members`` maps each
     ``post_id`` to its ``class_id``.
     """
-    keyed = materialize(post_words.withColumn("_h", F.xxhash64("words")))
+    keyed = post_words.withColumn("_h", F.xxhash64("words"))
     classes = keyed.groupBy("_h", "words").agg(
         F.min("post_id").alias("class_id"), F.count(F.lit(1)).alias("posts")
     )
@@ -89,19 +90,15 @@ def _signatures(classes: DataFrame, t: Fraction) -> DataFrame:
     levels = (
         classes.select("class_id", "n_words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
         .select("*", flipped.alias("sketch"), F.explode(F.array(own, own - 1)).alias("level"))
-        .withColumns({"smaller": F.col("level") == own, "groups": F.floor(differing / 2) + 1})
-    )
-    # Besides the words, each group gets a 0, which changes no signature: groups may have no word.
-    dealt = F.concat(
-        F.transform("hashes", lambda h: F.struct(_bits(h, 0, F.col("groups")).alias("group"), h.alias("h"))),
-        F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("groups") - 1),
-            lambda g: F.struct(g.alias("group"), F.lit(0).cast("long").alias("h")),
-        ),
+        .withColumns({"smaller": F.col("level") == own, "groups": (F.floor(differing / 2) + 1).cast("int")})
     )
+    # Before the words, each group gets a 0, which changes no signature: groups may have no word.
+    dealt = F.posexplode(F.concat(F.array_repeat(F.lit(0).cast("long"), F.col("groups")), "hashes")).alias("place", "h")
+    group = F.when(F.col("place") < F.col("groups"), F.col("place")).otherwise(_bits(F.col("h"), 0, F.col("groups")))
     key = ["class_id", "n_words", "sketch", "level", "smaller"]
     others = [F.bit_xor(F.when(_bits(F.col("h"), 20, PARTS) != p, F.col("h")).otherwise(0)) for p in range(PARTS)]
-    grouped = levels.select(*key, F.inline(dealt)).groupBy(*key, "group").agg(F.array(*others).alias("others"))
+    words = levels.select(*key, "groups", dealt).withColumn("group", group.cast("long"))
+    grouped = words.groupBy(*key, "group").agg(F.array(*others).alias("others"))
     return grouped.select(*key, "group", F.posexplode("others").alias("part", "words")).select(
         "class_id", "n_words", "sketch", "smaller", F.xxhash64("level", "group", "part", "words").alias("signature")
     )
