@@ -41,6 +41,7 @@ LEXICON_FEATURES = ["lex_polarity", "lex_positive", "lex_negative", "lex_count"]
 
 
 def _features(df: DataFrame, lex: text.Lexicon) -> DataFrame:
+    """``df`` plus what the pipeline reads; ``tokens`` are only computed for pipelines that use words."""
     tokens = F.coalesce(text.words("post_text"), F.array().cast("array<string>"))
     return text.polarity_features(df.withColumn("tokens", tokens), "post_text", lex)
 
@@ -110,20 +111,23 @@ def holdout_accuracy(model: PipelineModel, posts: DataFrame, lex: text.Lexicon,
     return float(row.acc) if row.acc is not None else float("nan")
 
 
-def train_and_predict(posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5, **params) -> DataFrame:
+def train_and_predict(
+    posts: DataFrame, lex: text.Lexicon, holdout_mod: int = 5, use_words: bool = False, **params
+) -> DataFrame:
     """Fit on the training posts and label every distinct post with non-empty text.
 
     Posts are deduplicated and featurised once; the feature table, checkpointed to the
-    shared checkpoint folder, feeds both the fit and the predictions.
+    shared checkpoint folder, feeds both the fit and the predictions. It holds numbers and
+    labels only, and the words of a post where the model uses them.
     """
-    features = materialize(_features(distinct_posts(posts), lex))
+    columns = ["post_id", "annotated_sentiment", *LEXICON_FEATURES, *(["tokens"] if use_words else [])]
+    has_text = F.coalesce(F.length("post_text") > 0, F.lit(False)).alias("has_text")
+    features = materialize(_features(distinct_posts(posts), lex).select(*columns, has_text))
     training = features.where(
         F.col("annotated_sentiment").isNotNull() & (F.pmod(F.col("post_id"), F.lit(holdout_mod)) != 0)
     )
-    model = build_pipeline(**params).fit(training)
+    model = build_pipeline(use_words=use_words, **params).fit(training)
     indexer = next(st for st in model.stages if isinstance(st, StringIndexerModel))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=indexer.labels)
-    scoring = features.where(F.col("post_text").isNotNull() & (F.length("post_text") > 0)).withColumn(
-        "annotated_sentiment", F.lit(None).cast("string")
-    )
+    scoring = features.where("has_text").withColumn("annotated_sentiment", F.lit(None).cast("string"))
     return to_label.transform(model.transform(scoring)).select("post_id", "predicted_sentiment")
