@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from lakemarts.session import materialize
 
 TRAINED_ROLE = "assistant"
 # Turns in one part of a formatted text.
@@ -44,6 +47,51 @@ def _mask(turns: Column) -> Column:
     return F.aggregate(turns, start, step, lambda done: done["spans"])
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``part``: every PART_TURNS turns of each text are one part, from 0.
+
+    Turns are numbered by how many there are before them, whatever their turn numbers. All of
+    them are sorted into shares first. Each share is numbered on its own, and then by what the
+    shares before it hold, so a pair with most of all turns is no bottleneck.
+    """
+    prompt, of_chosen, of_rejected = F.lit(0), F.lit(1), F.lit(2)
+    texts = (
+        F.when(F.col("common"), F.array(prompt))
+        .when(F.col("in_chosen") & F.col("in_rejected"), F.array(of_chosen, of_rejected))
+        .when(F.col("in_chosen"), F.array(of_chosen))
+        .otherwise(F.array(of_rejected))
+    )
+    each = turns.withColumn("which", F.explode(texts))
+    # Kept, because the borders of the shares are drawn anew whenever they are computed.
+    shared = materialize(
+        each.repartitionByRange("pair_id", "which", "written").withColumn("share", F.spark_partition_id())
+    )
+    sizes = shared.groupBy("pair_id", "which", "share").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("pair_id", "which").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        F.col("pair_id").alias("pair"),
+        F.col("which").alias("text"),
+        F.col("share").alias("of_share"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
+    )
+    within = Window.partitionBy("pair_id", "which", "share").orderBy("written")
+    same = (
+        F.col("pair_id").eqNullSafe(F.col("pair")) & (F.col("which") == F.col("text")) & (F.col("share") == F.col("of_share"))
+    )
+    return (
+        shared.withColumn("nth", F.row_number().over(within))
+        .join(starts, same)
+        .select(
+            "pair_id",
+            F.floor((F.col("start") + F.col("nth") - 1) / PART_TURNS).alias("part"),
+            "common",
+            (F.col("which") == 1).alias("in_chosen"),
+            (F.col("which") == 2).alias("in_rejected"),
+            "written",
+        )
+    )
+
+
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """``pair_id, part, prompt, chosen, rejected, chosen_mask, rejected_mask``.
 
@@ -67,14 +115,14 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     )
     turns = turns.withColumn("turn", F.coalesce("turn", F.lit(-1)))
     differs = F.when(F.col("in_chosen") != F.col("in_rejected"), F.col("turn"))
-    pairs = turns.groupBy(F.col("pair_id").alias("pair")).agg(F.min("turn").alias("first"), F.min(differs).alias("split"))
+    pairs = turns.groupBy(F.col("pair_id").alias("pair")).agg(
+        F.count(F.lit(1)).alias("turns"), F.min(differs).alias("split")
+    )
 
     opening, rest = _written(F.col("role"), F.col("text"))
     common = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    begins = F.when(common, F.col("first")).otherwise(F.col("split"))
-    placed = turns.join(pairs, F.col("pair_id").eqNullSafe(F.col("pair"))).select(
+    fields = [
         "pair_id",
-        F.floor((F.col("turn") - begins) / PART_TURNS).alias("part"),
         common.alias("common"),
         "in_chosen",
         "in_rejected",
@@ -84,7 +132,13 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
             rest.alias("rest"),
             F.coalesce(F.col("role") == TRAINED_ROLE, F.lit(False)).alias("trained"),
         ).alias("written"),
-    )
+    ]
+
+    def of(some: DataFrame) -> DataFrame:
+        return turns.join(some, F.col("pair_id").eqNullSafe(F.col("pair"))).select(*fields)
+
+    short = of(pairs.where(F.col("turns") <= PART_TURNS)).withColumn("part", F.lit(0).cast("long"))
+    placed = short.unionByName(_in_parts(of(pairs.where(F.col("turns") > PART_TURNS))))
 
     def gathered(which: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(which, F.col("written"))))

@@ -67,6 +67,18 @@ def test_odd_rows(spark):
     assert preferences.format_preferences(empty, empty).collect() == []
 
 
+def test_many_turns_with_few_numbers_come_in_parts(spark):
+    """Turns of made-up conversations that share a pair and turn numbers 0 to 9, as unnamed ones do."""
+    turns = sorted((t, "assistant", f"{t} {i:03}") for t in range(10) for i in range(200))
+    other = [*turns[:1000], *[(t, role, text + " no") for t, role, text in turns[1000:]]]
+    sides = [spark.createDataFrame([(None, *turn, "x") for turn in side], SCHEMA) for side in (turns, other)]
+    rows = sorted(preferences.format_preferences(*sides).collect(), key=lambda r: r.part)
+    assert [r.part for r in rows] == [0, 1, 2, 3]
+    for name, expected in [("prompt", turns[:1000]), ("chosen", turns[1000:]), ("rejected", other[1000:])]:
+        assert [r[name].count("<|im_start|>") for r in rows] == [256, 256, 256, 232]
+        assert "".join(r[name] for r in rows) == written(expected)
+
+
 def test_no_python_in_the_plan(spark):
     empty = spark.createDataFrame([], SCHEMA)
     plan = preferences.format_preferences(empty, empty)._jdf.queryExecution().toString()
