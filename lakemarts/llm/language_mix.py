@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemarts.llm.samples import bounded_by_language
 from lakemarts.session import join_path
 
 UNKNOWN = "und"
@@ -26,7 +27,7 @@ ROUNDS = 30
 # What another language has to add to the log-likelihood, per trigram of the text. Neighbouring
 # trigrams overlap, so a fixed sum would let long texts collect languages by chance.
 PENALTY = 0.02
-# Texts the distributions are learnt from, about; a random share of larger tables.
+# Texts the distribution of a language is learnt from at most, about; a random share of more.
 TRAINING_TEXTS = 20_000
 
 
@@ -82,13 +83,11 @@ def _mixture(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float
 def learn(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> Languages:
     """Trigram distributions of the languages in ``labelled`` (``text``, ``lang``).
 
-    Learnt from a random share of about ``training_texts`` rows. Each task sends the counts of
+    Languages with more than ``training_texts`` rows give a random share of about as many, others
+    all of them, so that a rare language is known beside common ones. Each task sends the counts of
     its texts, and their sums come to the driver: at most GRAMS numbers a language.
     """
-    labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull())
-    rows = labelled.count()
-    if rows > training_texts:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * training_texts / rows))
+    labelled = bounded_by_language(labelled.select("text", "lang"), "text", training_texts)
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}

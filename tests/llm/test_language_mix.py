@@ -39,6 +39,16 @@ def test_shares_of_mixed_texts(languages):
     assert set(languages.shares(" ".join(sentence(lang, 80, draw) for lang in SOUNDS))) == set(SOUNDS)
 
 
+def test_rare_languages_are_learnt_in_full(spark):
+    draw = random.Random(4)
+    rows = [(sentence(lang, 20, draw), lang) for lang, n in [("aa", 3000), ("bb", 3)] for _ in range(n)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    few, every = (language_mix.learn(df, training_texts=n) for n in (100, 10_000))
+    assert few.names == ["aa", "bb"]
+    assert np.array_equal(few.chances[:, 1], every.chances[:, 1])
+    assert not np.array_equal(few.chances[:, 0], every.chances[:, 0])
+
+
 def test_shares_are_the_likeliest(languages):
     """The mixture found is as likely as any on a fine grid."""
     draw = random.Random(3)
