@@ -2,8 +2,9 @@
 
 One-permutation MinHash: every shingle is hashed once. The first bits of the hash name one of
 BINS bins, and each bin keeps its smallest hash. An empty bin copies from another one, tried in
-an order of its own, so that two texts copy alike as far as they are alike. Only the last few bits
-of each bin are stored; the likeness allows for the bins that agree by chance.
+an order of its own, so that two texts copy alike as far as they are alike. Only a few bits of
+each bin are stored, after mixing in its number: so copies of one hash differ from bin to bin, and
+different hashes agree by chance in each bin on its own, which the likeness allows for.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 KEPT_BITS = 4  # one hexadecimal digit a bin
 
-# The fingerprint of a text without words.
-EMPTY = "0" * BINS
+# The fingerprint of a text without words; no digits, so it has nothing in common with others.
+EMPTY = "-" * BINS
 
 
 def _tries() -> np.ndarray:
@@ -32,6 +33,7 @@ def _tries() -> np.ndarray:
 
 
 TRIES = _tries()
+BIN_MARKS = np.arange(1, BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 WORD_HASHES = WordMemory(xxhash.xxh64_intdigest)
 
 
@@ -48,7 +50,7 @@ def _shingle_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def fingerprint_of(data: bytes | None) -> str:
-    """The fingerprint of a UTF-8 text: BINS hexadecimal digits.
+    """The fingerprint of a UTF-8 text: BINS hexadecimal digits, or EMPTY.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text with fewer words
     than a shingle is one shingle; None is an empty text.
@@ -69,7 +71,9 @@ def fingerprint_of(data: bytes | None) -> str:
         done = filled[source]
         smallest[empty[done]] = smallest[source[done]]
         empty = empty[~done]
-    digits = (smallest & np.uint64((1 << KEPT_BITS) - 1)).astype(np.uint8)
+    mixed = (smallest ^ BIN_MARKS) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    digits = (mixed >> np.uint64(64 - KEPT_BITS)).astype(np.uint8)
     return (digits[::2] << KEPT_BITS | digits[1::2]).tobytes().hex()
 
 
@@ -88,9 +92,7 @@ def likeness_of(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Estimated share of common shingles, for rows of fingerprint digits."""
     chance = 1 / (1 << KEPT_BITS)
     equal = (one == other).mean(axis=1)
-    likeness = np.clip((equal - chance) / (1 - chance), 0, 1)
-    without_words = (one == ord("0")).all(axis=1) != (other == ord("0")).all(axis=1)
-    return np.where(without_words, 0.0, likeness)
+    return np.clip((equal - chance) / (1 - chance), 0, 1)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from lakemarts.llm import minhash
@@ -42,6 +43,14 @@ def test_likeness_estimates_the_share(spark):
     assert abs(sum(errors) / len(errors)) < 0.02  # no bias
 
 
+def test_texts_of_one_shingle():
+    prints = [minhash.fingerprint_of(f"only {i} words".encode()) for i in range(200)]
+    assert minhash.EMPTY not in prints and len(set(prints)) == 200
+    digits = np.array([np.frombuffer(p.encode(), np.uint8) for p in prints])
+    near = np.concatenate([minhash.likeness_of(digits, np.roll(digits, shift, axis=0)) for shift in range(1, 100)])
+    assert near.max() < 0.08 and near.mean() < 0.01
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One"), (5, "one"), (6, "one two"), (7, "x " * 50_000)]
     df = spark.createDataFrame(rows, "id int, text string").select("id", minhash.fingerprint("text").alias("f"))
