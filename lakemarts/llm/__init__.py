@@ -14,6 +14,9 @@ a general interface and, at its end, the job that applies it to a whole table:
 * ``preferences``      chosen / rejected conversations formatted for preference training
 * ``simhash``          near-duplicate groups by SimHash bit distance
 * ``warc``             WARC archives: writing with revisit records, reading with salvage
+* ``source_audit``     how far the sources of a language differ in their choice of words
+* ``near_copies``      near-duplicate groups by shared word shingles
+* ``vector_codes``     vectors compressed to short codes
 
 Tokenizer files are read where the job is started and travel to the executors with the task,
 so they need not exist there.
