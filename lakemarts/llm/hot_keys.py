@@ -23,3 +23,21 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], spread_by:
     for k in keys:
         same &= left[k].eqNullSafe(right[f"_{k}"])
     return left.join(right, same).drop("_spread", "_share", *[f"_{k}" for k in keys])
+
+
+# More rows than one in so many make a key a frequent one, so there are fewer frequent keys than this.
+ONE_IN = 1_000
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], rows_of: int) -> DataFrame:
+    """``rows`` with the columns of ``counted``, one row per value of ``keys`` with its number of rows ``n``.
+
+    ``rows_of`` is the number of all rows. Frequent keys are looked up where the rows lie, as
+    fewer than ONE_IN can exist; the others are shuffled. ``rows`` is read twice, so it should be
+    stored. Rows whose key is null or isn't in ``counted`` are left out.
+    """
+    frequent = F.col("n") * ONE_IN > F.lit(rows_of)
+    hot = F.broadcast(counted.where(frequent))
+    spread = rows.join(hot, keys)
+    shuffled = rows.join(hot.select(*keys), keys, "left_anti").join(counted.where(~frequent), keys)
+    return spread.unionByName(shuffled)
