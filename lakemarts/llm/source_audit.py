@@ -28,7 +28,7 @@ MIN_DOCUMENTS = 30
 PRIOR = 5
 TOP_TERMS = 50
 # Terms times sources in a block, which bounds the memory of its task.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 16
 # A task hands on its counts when it holds so many terms, or has read so many bytes since.
 HELD_TERMS = 300_000
 HELD_BYTES = 1 << 26
