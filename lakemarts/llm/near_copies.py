@@ -9,8 +9,8 @@ everything that links reach. Links are found in three steps.
   document of a bucket is compared with each other one, on their full sets of shingles. So a
   bucket gives no more comparisons than it has documents.
 * What stars can't see: two documents may be linked with each other but not with the first one.
-  Where a bucket still holds documents of different groups, their signatures are compared, and
-  the likeliest pairs of different groups are compared in full, as long as there are any.
+  Where a bucket still holds documents of different groups, their signatures are compared. Those
+  that may be linked form families, and the texts of a family are compared in full, in blocks.
 
 Documents with equal sets are one from the start.
 """
@@ -31,15 +31,17 @@ SHINGLE_WORDS = 2
 PERCENT = 80
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
-BAND_BINS = 5
+BAND_BINS = 6
 BANDS = BINS // BAND_BINS
 # Comparisons of one document in a task; the rest of its comparisons go to other tasks.
 STAR_ROWS = 1_000
-# Documents whose signatures a task compares at once with as many others.
+# Documents whose signatures a task compares at once with four times as many.
 BLOCK_ROWS = 1_024
+# Shingles in the texts that a task compares in full with as many others.
+BLOCK_SHINGLES = 1_000_000
 # Sets that overlap less than this by their signatures aren't linked: the estimate's standard
 # deviation is about 0.05.
-PLAUSIBLE = 0.5
+PLAUSIBLE = 0.6
 
 
 def words_of(data: bytes | None) -> list[bytes]:
@@ -206,22 +208,52 @@ def confirmed_links(edges: DataFrame, texts: DataFrame, width: int, percent: int
     return materialize(rows.select("a", "b", "text").mapInArrow(_confirmed(width, percent), "src long, dst long"))
 
 
-def likely_pairs(ids, labels, signatures, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """For each row its up to ``most`` likeliest partners of other labels, by their signatures.
-
-    Returns the ids of both, and whether some row had more partners that may be linked with it.
-    """
-    bits = np.packbits(signatures & 1, axis=1).view(np.uint64)
-    apart = np.zeros((len(ids), len(ids)), np.uint16)
-    for word in bits.T:
-        apart += np.bitwise_count(word[:, None] ^ word[None])
+def spanning_links(near: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[list, list]:
+    """Links that connect the same documents as all those marked in ``near`` (ids by others), but
+    no more of them than there are documents."""
+    root = np.arange(len(others))
+    src, dst = [], []
+    for one, row in zip(ids, near):
+        touched = np.unique(root[row])
+        if len(touched):
+            root[np.isin(root, touched)] = touched[0]
+            src += [one] * len(touched)
+            dst += others[touched].tolist()
+    return src, dst
+
+
+def alike_by_signature(home: list[bytes], others: list[bytes]) -> np.ndarray:
+    """Which signatures agree so far that their sets may be linked."""
+    one, other = (
+        np.packbits(np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS) & 1, axis=1).view(np.uint64) for x in (home, others)
+    )
+    apart = np.zeros((len(one), len(other)), np.uint16)
+    for left, right in zip(one.T, other.T):
+        apart += np.bitwise_count(left[:, None] ^ right[None])
     # Bits of different hashes agree half of the time.
-    apart[(labels[:, None] == labels[None]) | (apart > BINS * (1 - PLAUSIBLE) / 2)] = BINS + 1
-    more = bool(((apart <= BINS).sum(axis=1) > most).any())
-    most = min(most, len(ids))
-    partners = np.argpartition(apart, most - 1, axis=1)[:, :most]
-    row, place = np.nonzero(np.take_along_axis(apart, partners, axis=1) <= BINS)
-    return ids[row], ids[partners[row, place]], more
+    return apart <= BINS * (1 - PLAUSIBLE) / 2
+
+
+def alike_in_full(width: int, percent: int):
+    """Which texts have sets of shingles that overlap by ``percent`` or more."""
+
+    def alike(home: list[bytes], others: list[bytes]) -> np.ndarray:
+        sets = [shingles_of(words_of(text), width) for text in others]
+        sizes = np.array([len(s) for s in sets])
+        held_by: dict = {}
+        for number, shingles in enumerate(sets):
+            for shingle in shingles:
+                held_by.setdefault(shingle, []).append(number)
+        near = np.zeros((len(home), len(others)), bool)
+        for row, text in zip(near, home):
+            shingles = shingles_of(words_of(text), width)
+            common = np.zeros(len(others), np.int64)
+            for shingle in shingles:
+                common[held_by.get(shingle, [])] += 1
+            row[:] = 100 * common >= percent * (len(shingles) + sizes - common)
+        return near
+
+    return alike
 
 
 def _runs(batches, keys: list[str]):
@@ -242,39 +274,79 @@ def _runs(batches, keys: list[str]):
         yield pa.Table.from_batches(held)
 
 
-def _likely(most: int):
+def _links_of_tasks(alike):
     def run(batches):
-        for rows in _runs(batches, ["bucket", "block_a", "block_b"]):
-            signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, BINS)
-            one, other, more = likely_pairs(rows["id"].to_numpy(), rows["label"].to_numpy(), signatures, most)
-            if len(one):
-                pairs = [np.minimum(one, other), np.maximum(one, other), np.full(len(one), more)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b", "more"])
+        for rows in _runs(batches, ["group", "block_a", "block_b"]):
+            home = rows["at_home"].to_numpy(zero_copy_only=False)
+            ids, labels, data = rows["id"].to_numpy(), rows["label"].to_numpy(), rows["data"].to_pylist()
+            there = np.flatnonzero(~home)
+            home = np.flatnonzero(home)
+            if len(home) and len(there):
+                near = alike([data[i] for i in home], [data[i] for i in there])
+                near &= labels[home, None] != labels[None, there]
+                src, dst = spanning_links(near, ids[home], ids[there])
+                yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
     return run
 
 
-def unseen_pairs(sets: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``(a, b, more)``: likely pairs of sets that share a bucket but have no common label yet.
+def links_across(rows: DataFrame, data: DataFrame, alike, home_block: int, block: int) -> DataFrame:
+    """``(src, dst)`` links between documents of one ``group`` that have different ``label``.
 
-    Buckets of two sets are left out, as their star has compared both. ``more`` tells that the
-    task has left out pairs beyond the ``most`` likeliest ones of a set.
+    ``rows`` (group, id, label, size) is stored; ``data`` has what ``alike`` compares, per ``id``.
+    The documents of each group's first label needn't be compared with each other, so only the
+    others are at home: each of their blocks is compared with each block of the group. Blocks are
+    bounded by the sum of ``size``.
     """
-    labelled = sets.join(labels, "id", "left").select("id", "signature", F.coalesce("label", "id").alias("label"))
-    placed = materialize(_buckets(labelled).select("bucket", "id", "label"))
-    mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = materialize(mixed.where((F.col("n") > 2) & (F.col("low") < F.col("high"))).select("bucket", "n"))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")
-    rows = join_counted(placed, mixed.select("bucket", "n", blocks), ["bucket"], placed.count())
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own")
-    rows = rows.select("bucket", "id", "label", "blocks", own, F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    rows = rows.where((F.col("blocks") == 1) | (F.col("own") != F.col("other"))).select(
-        F.col("bucket"), F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "id", "label"
+    per_group = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.sum("size").alias("size"))
+    mixed = materialize(per_group.where((F.col("n") > 2) & (F.col("low") < F.col("high"))))
+    rows = materialize(join_counted(rows, mixed.select("group", "n", "low"), ["group"], rows.count()).drop("n"))
+    homes = rows.where("label != low").groupBy("group").agg(F.count(F.lit(1)).alias("away"), F.sum("size").alias("away_size"))
+    cut = mixed.join(homes, "group").select(
+        "group",
+        "n",
+        F.ceil(F.col("away_size") / home_block).cast("int").alias("blocks_a"),
+        F.ceil(F.col("size") / block).cast("int").alias("blocks_b"),
     )
-    order = ["bucket", "block_a", "block_b"]
-    rows = rows.join(sets.select("id", "signature"), "id").repartition(*order).sortWithinPartitions(*order)
-    pairs = rows.mapInArrow(_likely(most), "a long, b long, more boolean")
-    return materialize(pairs.groupBy("a", "b").agg(F.max("more").alias("more")))
+    rows = join_counted(rows, materialize(cut), ["group"], rows.count())
+    own = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    home = rows.where("label != low").select("group", own("blocks_a").alias("block_a"), each("blocks_b").alias("block_b"), "id", "label", F.lit(True).alias("at_home"))
+    there = rows.select("group", each("blocks_a").alias("block_a"), own("blocks_b").alias("block_b"), "id", "label", F.lit(False).alias("at_home"))
+    order = ["group", "block_a", "block_b"]
+    tasks = home.unionByName(there).join(data, "id").repartition(*order).sortWithinPartitions(*order)
+    return materialize(tasks.mapInArrow(_links_of_tasks(alike), "src long, dst long").distinct())
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``(id, label)`` for every document with a link."""
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    return connected_components(links.sparkSession, linked, links)
+
+
+def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    return sets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
+def unseen_links(sets: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
+    """Links that no star has compared, between documents without a common label; None if there can't be any.
+
+    Signatures tell which documents of a bucket may be linked at all. These form families, and
+    the texts of each family are compared in full, once.
+    """
+    placed = _buckets(_labelled(sets, labels)).select(F.col("bucket").alias("group"), "id", "label", F.lit(1).alias("size"))
+    signatures = sets.select("id", F.col("signature").alias("data"))
+    likely = links_across(materialize(placed), signatures, alike_by_signature, BLOCK_ROWS, 4 * BLOCK_ROWS)
+    if likely.isEmpty():
+        return None
+    ends = materialize(likely.select(F.col("src").alias("id")).union(likely.select("dst")).distinct())
+    # Documents with a common label are of one family, too.
+    known = _labelled(ends, labels).where("id != label").select(F.col("id").alias("src"), F.col("label").alias("dst"))
+    families = _components(materialize(likely.union(known))).withColumnRenamed("label", "group")
+    rows = _labelled(ends, labels).join(families, "id").join(sets.select("id", F.col("n_shingles").alias("size")), "id")
+    wanted = texts.join(ends, "id", "left_semi").withColumnRenamed("text", "data")
+    full = alike_in_full(width, percent)
+    return links_across(materialize(rows.select("group", "id", "label", "size")), wanted, full, BLOCK_SHINGLES, BLOCK_SHINGLES)
 
 
 def near_copies(
@@ -288,29 +360,20 @@ def near_copies(
     are one document; rows without one have no ``component_id``. Other columns have no influence,
     and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     signed = texts.select("id", _signed(F.col("text"), width).alias("s"))
     rows = materialize(signed.select("id", "s.n_shingles", "s.same", "s.signature"))
-    sets = rows.where("same is not null and id is not null").groupBy("same")
-    sets = materialize(sets.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("signature").alias("signature")))
-
+    sets = rows.where("same is not null and id is not null").groupBy("same").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+    )
+    sets = materialize(sets)
     edges = materialize(star_edges(_buckets(sets)))
-    seen, links, most, more = edges, None, 1, True
-    while True:
-        ends = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
-        found = confirmed_links(edges, materialize(texts.join(ends, "id", "left_semi")), width, percent)
-        if not more and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-        labels = connected_components(spark, linked, links)
-        pairs = unseen_pairs(sets, labels, most)
-        edges = materialize(pairs.select("a", "b").join(seen, ["a", "b"], "left_anti"))
-        more = not pairs.where("more").isEmpty()
-        if edges.isEmpty() and not more:
-            break
-        seen, most = seen.union(edges), 16 * most
+    ends = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
+    links = confirmed_links(edges, materialize(texts.join(ends, "id", "left_semi")), width, percent)
+    labels = _components(links)
+    more = unseen_links(sets, labels, texts, width, percent)
+    if more is not None and not more.isEmpty():
+        labels = _components(links.union(more))
 
     copies = sets.join(labels, "id", "left").select("same", "n", F.coalesce("label", "id").alias("component_id"))
     alone = rows.where("same is null or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))

@@ -63,9 +63,10 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(texts)
 
 
-def test_links_that_stars_miss_are_found_in_small_steps(spark, monkeypatch):
+def test_links_that_stars_miss_are_found_in_small_blocks(spark, monkeypatch):
     """Also where large buckets are cut into blocks and stars into shares."""
     monkeypatch.setattr(near_copies, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2_000)
     monkeypatch.setattr(near_copies, "STAR_ROWS", 5)
     texts = dict(enumerate(made_up_texts()[115:]))
     rows = near_copies.near_copies(spark.createDataFrame([(i, t, None) for i, t in texts.items()], SCHEMA)).collect()
