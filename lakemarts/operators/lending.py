@@ -51,14 +51,6 @@ def risk_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def loan_risk_by_purpose(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
-    return (
-        loan_risk_rows(applicants, loans, history)
-        .groupBy("loan_purpose", "risk_level")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("loan_amount").alias("amount"))
-    )
-
-
 def loan_affordability(applicants: DataFrame, loans: DataFrame) -> DataFrame:
     """Instalment without interest and debt-to-income for each loan with a known applicant."""
     emi = rules.monthly_instalment()
@@ -94,14 +86,6 @@ def loan_scorecard(applicants: DataFrame, loans: DataFrame, history: DataFrame)
     )
 
 
-def scorecard_distribution(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
-    return (
-        loan_scorecard(applicants, loans, history)
-        .groupBy("risk_band")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
-
 def loans_without_history(applicants: DataFrame, loans: DataFrame, history: DataFrame) -> DataFrame:
     """Loans that yield no joined row, with the reason (NO_APPLICANT or NO_HISTORY).
 

@@ -48,6 +48,11 @@ def _parent_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(F.col(key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
 
 
+def required_columns(name: str) -> list[str]:
+    """The key and reference columns of a source table."""
+    return [KEYS[name]] + ([REFERENCES[name][0]] if name in REFERENCES else [])
+
+
 def flag_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of ``df`` with ``_copies`` (multiplicity) and one boolean per check.
 
@@ -55,8 +60,7 @@ def flag_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFr
     of any size becomes one row (partial aggregation merges copies before the shuffle).
     """
     key = KEYS[name]
-    required = [key] + ([REFERENCES[name][0]] if name in REFERENCES else [])
-    require_columns(df, required, name)
+    require_columns(df, required_columns(name), name)
     cols = df.columns
     g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     g = g.withColumn(f"_{NULL_KEY}", F.col(key).isNull()).withColumn(
@@ -122,8 +126,7 @@ def source_validation(spark: SparkSession, tables: dict[str, DataFrame], out_dir
         flagged.unpersist()
 
     for name, df in tables.items():
-        key = KEYS[name]
-        require_columns(df, [key] + ([REFERENCES[name][0]] if name in REFERENCES else []), name)
+        require_columns(df, required_columns(name), name)
     run_concurrently([lambda n=n, d=d: validate(n, d) for n, d in tables.items()])
     written = spark.read.parquet(quarantine_path)
     counts = written.groupBy("table_name", "check_name").agg(F.sum("copies").alias("failed"))

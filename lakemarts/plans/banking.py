@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemarts.operators import lending
+from lakemarts.operators import lending, loan_reports
 from lakemarts.sources.tables import read_source
 
 
@@ -28,12 +28,12 @@ def loan_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Joined rows per risk tier."""
-    return lending.risk_distribution(lending.loan_risk_rows(*_three(spark, root)))
+    return loan_reports.risk_distribution(*_three(spark, root))
 
 
 def risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per tier: mean credit score, mean income and joined rows."""
-    return lending.risk_profile(lending.loan_risk_rows(*_three(spark, root)))
+    return loan_reports.risk_profile(*_three(spark, root))
 
 
 def loan_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def loan_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_risk_by_purpose(spark: SparkSession, root: str) -> DataFrame:
     """Per loan purpose and tier: joined rows and the amount they carry."""
-    return lending.loan_risk_by_purpose(*_three(spark, root))
+    return loan_reports.loan_risk_by_purpose(*_three(spark, root))
 
 
 def loan_affordability(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def loan_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Joined rows per scorecard band."""
-    return lending.scorecard_distribution(*_three(spark, root))
+    return loan_reports.scorecard_distribution(*_three(spark, root))
 
 
 def loans_without_history(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lakemarts.functions import rules
 from lakemarts.operators import overview, pseudonyms, quality, records
 from lakemarts.schemas import SOURCE_TABLES
 from lakemarts.session import work_dir
-from lakemarts.sources.tables import read_source, read_sources
+from lakemarts.sources.tables import read_source, read_sources, table_path
 
 _ALL = [
     "medicines",
@@ -63,7 +63,13 @@ def rule_crosstab(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the seven sources, quarantine failing rows and count failures per check."""
+    """Validate the seven sources, quarantine failing rows and count failures per check.
+
+    Fails if a file lacks a key or reference column: reading it with the declared schema would
+    only fill that column with nulls.
+    """
+    for name in SOURCE_TABLES:
+        quality.require_columns(spark.read.parquet(table_path(root, name)), quality.required_columns(name), name)
     out_dir = out_dir or work_dir(spark, "source_validation")
     return quality.source_validation(spark, _tables(spark, root), out_dir)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemarts.operators import star_schema
+from lakemarts.operators import billing, changes, inventory, lending, sentiment, star_schema
+from lakemarts.operators.records import union_all
 from lakemarts.plans import analysis
 from lakemarts.schemas import SOURCE_TABLES, SOURCES
-from lakemarts.session import join_path, work_dir
+from lakemarts.session import join_path, run_concurrently, work_dir
 from lakemarts.sources import lake, warehouse
 from lakemarts.sources.tables import read_source
 
@@ -74,6 +76,32 @@ def full_refresh(
     return warehouse.table_counts(spark, database, list(warehouse.WAREHOUSE_TABLES))
 
 
+def warehouse_reconciliation(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Compare each warehouse table row by row with what the sources in ``root`` call for.
+
+    Returns per table the rows expected and found, those missing and those in surplus.
+    """
+    t = {n: read_source(spark, root, n) for n in analysis.INPUTS}
+    expected = {
+        "dim_medicines": inventory.with_stock_status(t["medicines"]),
+        "fact_billing": billing.billing_fact(t["hospital_bills"], t["insurance_claims"]),
+        "fact_loan_risk": lending.loan_fact(t["loan_applicants"], t["loan_details"], t["loan_history"]),
+        "fact_sentiment": sentiment.post_sentiment(t["social_posts"], t["sentiment_lexicon"]),
+    }
+
+    def one(table: str) -> DataFrame:
+        found = changes.reconcile(expected[table], spark.table(f"`{database}`.`{table}`"))
+        return found.select(F.lit(table).alias("table_name"), *found.columns)
+
+    return union_all(run_concurrently([lambda t=t: one(t) for t in expected]))
+
+
+def snapshot_changes(spark: SparkSession, earlier_root: str, later_root: str) -> DataFrame:
+    """Records added, changed or deleted between two folders of source tables, and in which columns."""
+    before, after = ({n: read_source(spark, root, n) for n in SOURCE_TABLES} for root in (earlier_root, later_root))
+    return changes.snapshot_changes(before, after)
+
+
 def star_schema_build(
     spark: SparkSession, root: str, database: str = STAR_DATABASE, location: str | None = None
 ) -> DataFrame:

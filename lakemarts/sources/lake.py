@@ -92,26 +92,16 @@ def read_table(
     return reader.format(fmt).load(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, widen_to: T.StructType | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, declared: T.StructType | None = None) -> DataFrame:
     """Read a headered CSV landing with column types taken from the data.
 
-    Inference picks the narrowest fitting type, so a whole-number key may come back as
-    ``int``. With ``widen_to``, inferred integral columns are widened to the integral type
-    that schema declares for the same name; nothing else is changed.
+    The data alone may suggest another type than the source had: small ids look like ``int``, and
+    a name like 007 like a number. So columns that ``declared`` names are read with its type.
     """
     df = read_table(spark, path, "csv", infer=True)
-    if widen_to is None:
-        return df
-    declared = {f.name: f.dataType for f in widen_to.fields}
-    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-    cols = []
-    for f in df.schema.fields:
-        target = declared.get(f.name)
-        if isinstance(f.dataType, integral) and isinstance(target, integral) and target != f.dataType:
-            cols.append(F.col(f.name).cast(target).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    known = {f.name: f for f in declared.fields} if declared else {}
+    schema = T.StructType([known.get(f.name, f) for f in df.schema.fields])
+    return df if schema == df.schema else read_table(spark, path, "csv", schema=schema)
 
 
 def land_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

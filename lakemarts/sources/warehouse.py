@@ -43,8 +43,14 @@ def write_version(df: DataFrame, location: str, table: str) -> str:
 
 
 def point_table(spark: SparkSession, database: str, table: str, version: str) -> str:
-    """Make ``database.table`` read the fully written ``version`` folder."""
+    """Make ``database.table`` read the fully written ``version`` folder.
+
+    A stored table of that name gives way to the view. It is kept under a new name, as its files
+    aren't this run's to remove.
+    """
     full = f"{_quote(database)}.{_quote(table)}"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {full} RENAME TO {_quote(database)}.{_quote(f'{table}_before_{uuid.uuid4().hex[:8]}')}")
     spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.{_quote(version)}")
     return version
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.operators import quality
 from lakemarts.plans import analysis, cross_domain, lake_jobs
-from lakemarts.schemas import LOAN_APPLICANTS, SOCIAL_POSTS
+from lakemarts.schemas import LOAN_APPLICANTS, SOCIAL_POSTS, SOURCE_TABLES
 from lakemarts.sources import lake, warehouse
 from lakemarts.sources.tables import read_source
 from tests.compare import assert_same_rows, duckdb_rows
@@ -64,7 +64,7 @@ def test_csv_inferred_scan_returns_source_values(spark, testdata, scratch):
     src = read_source(spark, os.path.join(testdata, "sf0.001"), "loan_applicants")
     path = os.path.join(scratch, "applicants")
     lake.write_table(src, path, "csv")
-    back = lake.read_csv_inferred(spark, path, widen_to=LOAN_APPLICANTS)
+    back = lake.read_csv_inferred(spark, path, declared=LOAN_APPLICANTS)
     assert back.columns == src.columns
     types = dict(back.dtypes)
     assert types["applicant_id"] == "bigint" and types["credit_score"] == "int"
@@ -155,3 +155,35 @@ def test_publishing_other_columns_replaces_the_table_at_once(spark, scratch):
     warehouse.publish(spark, {"facts": spark.createDataFrame([("x", 2.0), ("y", 3.0)], "b string, c double")}, name, scratch)
     assert spark.table(f"{name}.facts").columns == ["b", "c"]
     assert spark.table(f"{name}.facts").count() == 2
+
+
+def test_inferred_scan_keeps_text_that_looks_like_other_types(spark, scratch):
+    # Invented applicants whose names and states look like numbers, dates and truth values.
+    looks = [("007", "1.50"), ("042", "2.00")], [("2024-01-01", "true"), ("2024-02-02", "false")]
+    for i, pairs in enumerate(looks):
+        rows = [(n, name, 1.0, 600, state, None, None) for n, (name, state) in enumerate(pairs)]
+        path = os.path.join(scratch, str(i))
+        lake.write_table(spark.createDataFrame(rows, LOAN_APPLICANTS), path, "csv")
+        back = lake.read_csv_inferred(spark, path, declared=LOAN_APPLICANTS)
+        assert back.schema == LOAN_APPLICANTS
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_publishing_replaces_a_stored_table_and_keeps_its_files(spark, scratch):
+    location = os.path.join(scratch, "warehouse")
+    warehouse.ensure_database(spark, "stored_before", os.path.join(location, "stored_before.db"))
+    spark.range(5).write.saveAsTable("stored_before.facts")
+    for rows in (3, 4):
+        warehouse.publish(spark, {"facts": spark.range(rows)}, "stored_before", location)
+        assert spark.table("stored_before.facts").count() == rows
+    others = [t.name for t in spark.catalog.listTables("stored_before") if t.name != "facts"]
+    assert len(others) == 1 and spark.table(f"stored_before.{others[0]}").count() == 5
+
+
+def test_validation_fails_without_a_required_column(spark, testdata, scratch):
+    root = os.path.join(testdata, "sf0.001")
+    for name in SOURCE_TABLES:
+        table = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        table.drop("bill_id" if name == "insurance_claims" else "").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="insurance_claims lacks required column.*bill_id"):
+        cross_domain.source_validation(spark, scratch, os.path.join(scratch, "out"))
