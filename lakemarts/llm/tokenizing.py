@@ -13,8 +13,11 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words that an executor process remembers (about 250 bytes each) before it starts afresh.
+# Words that an executor process remembers before it starts afresh, and the longest ones in
+# bytes. In text without spaces a word may be a whole paragraph, which hardly comes again. With
+# up to 500 bytes a word, the memory stays below 200 MB.
 REMEMBERED_WORDS = 400_000
+LONGEST_WORD = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,6 +44,8 @@ class WordMemory(dict):
 
     def __missing__(self, word):
         value = self._compute(word)
+        if len(word) > LONGEST_WORD:
+            return value
         if sum(map(len, self._all)) >= REMEMBERED_WORDS:
             for memory in self._all:
                 memory.clear()
