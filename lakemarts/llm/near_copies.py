@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.llm.hot_keys import join_counted
-from lakemarts.operators.similarity import connected_components
 from lakemarts.session import join_path, materialize
 
 SHINGLE_WORDS = 2
@@ -38,7 +37,9 @@ STAR_ROWS = 1_000
 # Documents whose signatures a task compares at once with four times as many.
 BLOCK_ROWS = 1_024
 # Shingles in the texts that a task compares in full with as many others.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
+# Links or labels in a partition while groups are followed.
+ROWS_PER_TASK = 200_000
 # Sets that overlap less than this by their signatures aren't linked: the estimate's standard
 # deviation is about 0.05.
 PLAUSIBLE = 0.6
@@ -189,6 +190,11 @@ def _confirmed(width: int, percent: int):
     return run
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some documents. Their number grows with the table, so their ids aren't broadcast."""
+    return texts.join(ids.hint("merge"), "id", "left_semi")
+
+
 def confirmed_links(edges: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(src, dst)`` links that join the same documents as the true ones of the stored ``edges``.
 
@@ -318,10 +324,27 @@ def links_across(rows: DataFrame, data: DataFrame, alike, home_block: int, block
     return materialize(tasks.mapInArrow(_links_of_tasks(alike), "src long, dst long").distinct())
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``(id, label)`` for every document with a link."""
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    return connected_components(links.sparkSession, linked, links)
+def components(links: DataFrame) -> DataFrame:
+    """``(id, label)``: for each document with a link the smallest id that links lead to.
+
+    In each round a document takes the smallest label among its neighbours' and its label's own,
+    until the sum of all labels stays the same. Links are few beside the documents, so they are
+    kept in few partitions, and each round writes few files.
+    """
+    both = links.union(links.select("dst", "src")).toDF("src", "dst").distinct()
+    both = materialize(both)
+    tasks = both.count() // ROWS_PER_TASK + 1
+    both = both.coalesce(tasks)
+    labels = both.groupBy(F.col("src").alias("id")).agg(F.least(F.first("src"), F.min("dst")).alias("label"))
+    total = None
+    while True:
+        labels = materialize(labels.coalesce(tasks))
+        before, total = total, labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels
+        near = both.join(labels, F.col("src") == F.col("id")).select(F.col("dst").alias("id"), "label")
+        up = labels.toDF("own", "id").join(labels, "id").select(F.col("own").alias("id"), "label")
+        labels = near.union(up).groupBy("id").agg(F.min("label").alias("label"))
 
 
 def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -342,9 +365,9 @@ def unseen_links(sets: DataFrame, labels: DataFrame, texts: DataFrame, width: in
     ends = materialize(likely.select(F.col("src").alias("id")).union(likely.select("dst")).distinct())
     # Documents with a common label are of one family, too.
     known = _labelled(ends, labels).where("id != label").select(F.col("id").alias("src"), F.col("label").alias("dst"))
-    families = _components(materialize(likely.union(known))).withColumnRenamed("label", "group")
+    families = components(materialize(likely.union(known))).withColumnRenamed("label", "group")
     rows = _labelled(ends, labels).join(families, "id").join(sets.select("id", F.col("n_shingles").alias("size")), "id")
-    wanted = texts.join(ends, "id", "left_semi").withColumnRenamed("text", "data")
+    wanted = _texts_of(texts, ends).withColumnRenamed("text", "data")
     full = alike_in_full(width, percent)
     return links_across(materialize(rows.select("group", "id", "label", "size")), wanted, full, BLOCK_SHINGLES, BLOCK_SHINGLES)
 
@@ -369,11 +392,11 @@ def near_copies(
     sets = materialize(sets)
     edges = materialize(star_edges(_buckets(sets)))
     ends = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
-    links = confirmed_links(edges, materialize(texts.join(ends, "id", "left_semi")), width, percent)
-    labels = _components(links)
+    links = confirmed_links(edges, materialize(_texts_of(texts, ends)), width, percent)
+    labels = components(links)
     more = unseen_links(sets, labels, texts, width, percent)
     if more is not None and not more.isEmpty():
-        labels = _components(links.union(more))
+        labels = components(links.union(more))
 
     copies = sets.join(labels, "id", "left").select("same", "n", F.coalesce("label", "id").alias("component_id"))
     alone = rows.where("same is null or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
