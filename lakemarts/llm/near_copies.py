@@ -215,17 +215,29 @@ def confirmed_links(edges: DataFrame, texts: DataFrame, width: int, percent: int
 
 
 def spanning_links(near: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[list, list]:
-    """Links that connect the same documents as all those marked in ``near`` (ids by others), but
-    no more of them than there are documents."""
+    """Links that connect the same documents as all those marked in ``near`` (ids by others).
+
+    Each document is linked with the smallest id it is connected with. So there are no more links
+    than documents, and buckets that hold the same documents give the same links.
+    """
     root = np.arange(len(others))
-    src, dst = [], []
-    for one, row in zip(ids, near):
+    lead: dict[int, int] = {}
+
+    def first(one: int) -> int:
+        while lead.setdefault(one, one) != one:
+            lead[one] = one = lead[lead[one]]
+        return one
+
+    for one, row in zip(ids.tolist(), near):
+        # One of each group of the others that earlier rows have connected.
         touched = np.unique(root[row])
         if len(touched):
             root[np.isin(root, touched)] = touched[0]
-            src += [one] * len(touched)
-            dst += others[touched].tolist()
-    return src, dst
+            for other in others[touched].tolist():
+                low, high = sorted((first(one), first(other)))
+                lead[high] = low
+    linked = [x for x in lead if first(x) != x]
+    return [first(x) for x in linked], linked
 
 
 def alike_by_signature(home: list[bytes], others: list[bytes]) -> np.ndarray:

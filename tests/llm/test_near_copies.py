@@ -84,6 +84,13 @@ def test_a_star_has_no_more_links_than_its_bucket_rows(spark):
     assert set(lead) == {0}
 
 
+def test_links_of_a_block_lead_to_the_smallest_id():
+    near = np.zeros((3, 4), bool)
+    near[0, [1, 2]] = near[1, [2, 3]] = True
+    src, dst = near_copies.spanning_links(near, np.array([7, 5, 9]), np.array([1, 8, 3, 4]))
+    assert sorted(zip(src, dst)) == [(3, 4), (3, 5), (3, 7), (3, 8)]
+
+
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_signatures_estimate_the_overlap(size):
     draw = np.random.default_rng(size)
