@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import rules
 from lakemarts.schemas import BILLING_RESULT_COLUMNS
+from lakemarts.session import materialize
 
 
 def bill_claim_join(bills: DataFrame, claims: DataFrame) -> DataFrame:
@@ -195,3 +196,30 @@ def late_claim_arrivals(claims: DataFrame, days: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("late_claims"),
         F.sum(F.col("claimed_amount").cast("decimal(20,4)")).cast("double").alias("held_back_amount"),
     )
+
+
+# Rank error of the middles: one in so many rows.
+MIDDLE_ACCURACY = 10_000
+
+
+def billing_outliers(bills: DataFrame, k: float = 10.0) -> DataFrame:
+    """Every bill with a known amount, and whether it is far out of line with its peers.
+
+    Peers are the bills of the same department and treatment, null being a value of its own. A
+    bill is out of line if it is more than ``k`` times as far from the peers' median as they are
+    in the median. Both medians come from quantile sketches, which are merged across tasks, so
+    a treatment that holds most bills is no burden; their ranks are right to 1 in MIDDLE_ACCURACY.
+    Repeated rows count once.
+    """
+    peers = ["department", "treatment"]
+    known = bills.dropDuplicates(["bill_id"]).where(F.col("bill_amount").isNotNull()).select("bill_id", *peers, "bill_amount")
+
+    def with_middle(rows: DataFrame, amount, name: str) -> DataFrame:
+        middles = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in peers]).agg(F.percentile_approx(amount, 0.5, MIDDLE_ACCURACY).alias(name))
+        same = rows["department"].eqNullSafe(middles["_department"]) & rows["treatment"].eqNullSafe(middles["_treatment"])
+        return rows.join(middles, same).drop("_department", "_treatment")
+
+    away = F.abs(F.col("bill_amount") - F.col("peer_median"))
+    rows = with_middle(materialize(known), F.col("bill_amount"), "peer_median")
+    rows = with_middle(rows, away, "peer_deviation")
+    return rows.withColumn("out_of_line", away > F.lit(float(k)) * F.col("peer_deviation"))

@@ -130,3 +130,8 @@ def late_claim_arrivals(spark: SparkSession, root: str, days: int = 2) -> DataFr
 def stock_transfer_plan(spark: SparkSession, root: str, as_of=rules.INVENTORY_AS_OF) -> DataFrame:
     """Units of each medicine that well-stocked branches send to understocked ones."""
     return inventory.stock_transfer_plan(_medicines(spark, root), as_of)
+
+
+def billing_outliers(spark: SparkSession, root: str, k: float = 10.0) -> DataFrame:
+    """Bills far out of line with others for the same treatment in the same department, for audit."""
+    return billing.billing_outliers(read_source(spark, root, "hospital_bills"), k)
