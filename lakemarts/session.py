@@ -20,6 +20,8 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Also split a hot key where that costs another shuffle, as for a hot applicant in the loan joins.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # A few large files are still read in enough pieces for post scoring to use many cores.
     "spark.sql.files.minPartitionNum": "64",
