@@ -37,6 +37,8 @@ PAGE_RULES = [
 def pack_rules(rules: Iterable[tuple[str, str]]) -> bytes:
     """The rule file: four numbers, then hashes, string ends, verdicts, path lengths and strings.
 
+    The numbers are those of rules and of path lengths, the length of the longest host, and zero.
+
     A rule is a host, a slash and the rest of a path. Of equal rules with different verdicts,
     the blocking one counts.
     """
@@ -52,7 +54,8 @@ def pack_rules(rules: Iterable[tuple[str, str]]) -> bytes:
     ends = np.cumsum([len(t) for t in texts], dtype="<u8")
     blocks = np.array([verdicts[t.decode()] for t in texts], dtype="<u8")
     lengths = np.array(sorted({len(t.decode()) - t.decode().index("/") for t in texts}), dtype="<u8")
-    head = np.array([len(texts), len(lengths), 0, 0], dtype="<u8")
+    longest_host = max((rule.index("/") for rule in verdicts), default=0)
+    head = np.array([len(texts), len(lengths), longest_host, 0], dtype="<u8")
     return b"".join([head.tobytes(), keys[order].tobytes(), ends.tobytes(), blocks.tobytes(), lengths.tobytes(), *texts])
 
 
@@ -61,7 +64,7 @@ class RuleList:
 
     def __init__(self, path: str):
         data = np.memmap(path, dtype=np.uint8, mode="r")
-        rules, lengths = data[:16].view("<u8").tolist()
+        rules, lengths, self._longest_host = data[:24].view("<u8").tolist()
         numbers = data[32 : 32 + 8 * (3 * rules + lengths)].view("<u8")
         self._keys, self._ends, self._blocks = numbers[:rules], numbers[rules : 2 * rules], numbers[2 * rules : 3 * rules]
         self._path_lengths = numbers[3 * rules :].tolist()
@@ -74,6 +77,8 @@ class RuleList:
     def _candidates(self, host: str, path: str) -> list[str]:
         """Every rule that would fit, longest first; of equally long ones, the longer host."""
         hosts, rest = [], host
+        if len(host) > self._longest_host:  # no rule fits a longer part, and an address may have any length
+            rest = host[-self._longest_host - 1 :].partition(".")[2]
         while rest:
             hosts.append(rest)
             rest = rest.partition(".")[2]

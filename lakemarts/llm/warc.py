@@ -17,7 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,9 @@ ARCHIVE_BYTES = 256 << 20
 CHUNK = 1 << 20
 MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+VERSION_START = re.compile(rb"WARC/1\.")
+# So many bytes of a gzip member are inflated at once; the smaller number is for damaged ones.
+STEP, SMALL_STEP = 1 << 14, 1 << 8
 
 
 def digest(data: bytes) -> str:
@@ -119,37 +122,86 @@ def _checked(data: bytes, start: int, end: int) -> Record:
     return Record(start, end, headers, payload, size)
 
 
-def _member_at(file, start: int) -> Record:
-    """The record in the gzip member at ``start``."""
-    inflate, parts, at = zlib.decompressobj(wbits=31), [], start
-    while not inflate.eof:
-        chunk = file.read_at(CHUNK if parts else 1 << 14, at)
-        if not chunk:
-            raise Damaged("cut off")
-        try:
-            parts.append(inflate.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("broken gzip member") from error
-        if not b"WARC/1.".startswith(parts[0][:7]):
-            raise Damaged("no version line")
+def _inflated(file, start: int, step: int) -> Iterator[tuple[bytes, int]]:
+    """The gzip member at ``start`` in pieces, each with the place in ``file`` where its source ends."""
+    inflate, at = zlib.decompressobj(wbits=31), start
+    while chunk := file.read_at(CHUNK if at > start else 1 << 14, at):
+        for begin in range(0, len(chunk), step):
+            source = chunk[begin : begin + step]
+            try:
+                piece = inflate.decompress(source)
+            except zlib.error as error:
+                raise Damaged("broken gzip member") from error
+            yield piece, at + begin + len(source) - len(inflate.unused_data)
+            if inflate.eof:
+                return
         at += len(chunk)
-    data = b"".join(parts)
-    if not data.endswith(b"\r\n\r\n"):
-        raise Damaged("no end of record")
-    return _checked(data[:-4], start, at - len(inflate.unused_data))
+    raise Damaged("cut off")
 
 
-def _plain_at(file, start: int) -> Record:
-    """The uncompressed record at ``start``."""
+class _Member:
+    """What a gzip member holds, as a file that is read forwards.
+
+    A first pass finds ``end`` and size, and the ``problem`` if only a part can be inflated. Only
+    what is read and not yet forgotten is in memory, so all of an archive may be one member.
+    """
+
+    def __init__(self, file, start: int):
+        self.problem = self._measure(file, start, STEP)
+        if self.problem:  # what was inflated together with the damage is lost, so take little at a time
+            self._measure(file, start, SMALL_STEP)
+        if self._size > len(self._held):
+            self._held = bytearray()
+            self._pieces = _inflated(file, start, SMALL_STEP if self.problem else STEP)
+        self._forgotten = 0
+
+    def _measure(self, file, start: int, step: int) -> str | None:
+        self._size, self._held, self.end = 0, bytearray(), start
+        try:
+            for piece, self.end in _inflated(file, start, step):
+                if self._size < CHUNK:
+                    self._held += piece
+                self._size += len(piece)
+        except Damaged as error:
+            return str(error)
+        return None
+
+    def size(self) -> int:
+        return self._size
+
+    def forget(self, before: int) -> None:
+        """Free what lies before a place; it can't be read again."""
+        del self._held[: before - self._forgotten]
+        self._forgotten = before
+
+    def read_at(self, count: int, at: int) -> bytes:
+        end = min(at + count, self._size)
+        while self._forgotten + len(self._held) < end:
+            self._held += next(self._pieces)[0]
+        return bytes(self._held[at - self._forgotten : end - self._forgotten])
+
+
+def _head_at(file, start: int) -> bytes:
+    """Version line, headers and the empty line after them, of any length."""
     head = b""
-    while b"\r\n\r\n" not in head:
-        chunk = file.read_at(1 << 14, start + len(head))
-        if not chunk or len(head) > CHUNK:
-            raise Damaged("no end of headers")
+    while True:
+        chunk = file.read_at(max(1 << 14, len(head)), start + len(head))
+        searched = max(len(head) - 3, 0)
         head += chunk
-    head = head[: head.index(b"\r\n\r\n") + 4]
+        end = head.find(b"\r\n\r\n", searched)
+        if end >= 0:
+            return head[: end + 4]
+        if not chunk or any(b":" not in line for line in head.split(b"\r\n")[1:-1]):
+            raise Damaged("no end of headers")
+
+
+def _record_at(file, start: int) -> Record:
+    """The uncompressed record at ``start``."""
+    if file.read_at(7, start) != b"WARC/1.":
+        raise Damaged("no record starts here")
+    head = _head_at(file, start)
     length = _headers(head).get("content-length", "")
-    if not length.isdecimal() or start + len(head) + int(length) + 4 > file.size():
+    if not re.fullmatch("[0-9]{1,18}", length) or start + len(head) + int(length) + 4 > file.size():
         raise Damaged("wrong length")
     rest = file.read_at(int(length) + 4, start + len(head))
     if not rest.endswith(b"\r\n\r\n"):
@@ -157,19 +209,10 @@ def _plain_at(file, start: int) -> Record:
     return _checked(head + rest[:-4], start, start + len(head) + len(rest))
 
 
-def _record_at(file, start: int) -> Record:
-    head = file.read_at(7, start)
-    if head.startswith(MEMBER):
-        return _member_at(file, start)
-    if head == b"WARC/1.":
-        return _plain_at(file, start)
-    raise Damaged("no record starts here")
-
-
-def _next_start(file, at: int) -> int:
+def _next_start(file, at: int, start: re.Pattern[bytes]) -> int:
     """The next place from ``at`` on that looks like the start of a record; else the end."""
     while chunk := file.read_at(CHUNK, at):
-        if found := START.search(chunk):
+        if found := start.search(chunk):
             return at + found.start()
         if len(chunk) < 7:
             break
@@ -177,22 +220,46 @@ def _next_start(file, at: int) -> int:
     return file.size()
 
 
+def _try_record(file, at: int) -> Record | Damaged:
+    try:
+        return _record_at(file, at)
+    except Damaged as error:
+        return error
+
+
+def _read_member(member: _Member) -> Iterator[Record | Damaged]:
+    """The valid records of a member, and what is wrong where there is none."""
+    at = 0
+    while at < member.size():
+        member.forget(at)
+        found = _try_record(member, at)
+        yield found
+        at = found.end if isinstance(found, Record) else _next_start(member, at + 1, VERSION_START)
+
+
 def read_archive(file) -> Iterator[Record | Gap]:
-    """All valid records of an archive in order, and the gaps between them."""
+    """All valid records of an archive in order, and the gaps between them.
+
+    A gzip member may hold any number of records, and all of them have its place. If a part of it
+    is damaged, the other records come first, and then a gap that begins where the member does.
+    """
     at, size, lost, problem = 0, file.size(), None, ""
     while at < size:
-        try:
-            found = _record_at(file, at)
-        except Damaged as error:
-            if lost is None:
-                lost, problem = at, str(error)
-            at = _next_start(file, at + 1)
-            continue
-        if lost is not None:
-            yield Gap(lost, at, problem)
-            lost = None
-        yield found
-        at = found.end
+        member = _Member(file, at) if file.read_at(len(MEMBER), at) == MEMBER else None
+        wrong, end = (member.problem, member.end) if member else (None, at)
+        for found in _read_member(member) if member else [_try_record(file, at)]:
+            if isinstance(found, Damaged):
+                wrong = wrong or str(found)
+                continue
+            if lost is not None:
+                yield Gap(lost, at, problem)
+                lost = None
+            yield replace(found, start=at, end=end) if member else found
+            end = end if member else found.end
+        if wrong and lost is None:
+            lost, problem = at, wrong
+        astray = member.problem if member else wrong
+        at = _next_start(file, at + 1, START) if astray else end
     if lost is not None:
         yield Gap(lost, size, problem)
 

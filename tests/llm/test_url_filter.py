@@ -44,6 +44,11 @@ def test_odd_addresses(spark):
     check(spark, ODD_URLS, PAGE_RULES)
 
 
+def test_very_long_hosts(spark):
+    long = "a." * 500_000
+    check(spark, [f"http://{long}example.org/es/", f"http://{long}xexample.org/es/", f"http://{long}", "http://" + "b" * 1_000_000 + "/de/"], PAGE_RULES)
+
+
 def test_many_rules_match_a_plain_search(spark):
     draw = random.Random(6)
     name = lambda: ".".join(draw.choice(["a", "b", "cc"]) for _ in range(draw.randint(1, 3)))

@@ -58,6 +58,37 @@ def test_salvage_after_damage(pack):
         assert gaps or payloads[hit] in records_found.values()  # a changed header alone loses nothing
 
 
+def test_many_records_in_one_member(monkeypatch):
+    payloads, records = made_up_records()
+    whole = gzip.compress(b"".join(records))
+    for chunk in (warc.CHUNK, 3000):  # the smaller one makes the reader forget what it has read
+        monkeypatch.setattr(warc, "CHUNK", chunk)
+        found = read(whole + gzip.compress(records[0]))
+        assert [r.payload for r in found] == [*payloads, payloads[0]]
+        assert {(r.start, r.end) for r in found[:-1]} == {(0, len(whole))} and found[-1].start == len(whole)
+        # Records damaged on purpose before packing: the others come back.
+        damaged = [*records[:4], records[4][:-900], b"junk", *records[5:]]
+        packed = gzip.compress(b"".join(damaged))
+        *found, gap = read(packed)
+        assert [r.payload for r in found] == payloads[:4] + payloads[5:]
+        assert (gap.start, gap.end) == (0, len(packed))
+        # The packed bytes themselves are damaged: what lies before comes back, and the next member.
+        at = len(whole) * 2 // 3
+        found = read(whole[:at] + b"junk, put here on purpose" + whole[at:] + gzip.compress(records[0]))
+        kept = [r.payload for r in found if isinstance(r, Record)]
+        assert len(kept) > 5 and kept == [*payloads[: len(kept) - 1], payloads[0]]
+        assert [type(f) for f in found[-2:]] == [Gap, Record]
+
+
+def test_headers_of_any_length():
+    long = warc.record("urn:page:1", "http://a/" + "x" * (3 << 20), b"payload", DATE)
+    next_one = warc.record("urn:page:2", None, b"", DATE)
+    for data in (long + next_one, gzip.compress(long) + next_one):
+        assert [r.payload for r in read(data)] == [b"payload", b""]
+    wrong = next_one.replace(b"Content-Length: ", b"Content-Length: " + b"9" * 5000, 1)
+    assert [type(f) for f in read(wrong + next_one)] == [Gap, Record]
+
+
 def test_nothing_but_junk():
     assert read(b"") == []
     junk = bytes(range(256)) * 20 + b"WARC/1.1" + b"\x1f\x8b\x08"
