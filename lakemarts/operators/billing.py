@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.functions import rules
+from lakemarts.operators.orphans import without_bill
 from lakemarts.schemas import BILLING_RESULT_COLUMNS
 from lakemarts.session import materialize
 
@@ -92,11 +93,10 @@ def claim_coverage_summary(bills: DataFrame, claims: DataFrame) -> DataFrame:
 
 def orphan_claims(bills: DataFrame, claims: DataFrame) -> DataFrame:
     """Distinct claims whose ``bill_id`` is null or matches no bill, with the reason."""
-    bill_keys = bills.select("bill_id").where(F.col("bill_id").isNotNull())
     distinct_claims = claims.select(
         "claim_id", "bill_id", "claimed_amount", "received_at"
     ).dropDuplicates()
-    return distinct_claims.join(bill_keys, "bill_id", "left_anti").select(
+    return without_bill(distinct_claims, bills).select(
         "claim_id",
         "bill_id",
         "claimed_amount",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.functions import rules
-from lakemarts.operators import billing, inventory
+from lakemarts.operators import billing, inventory, orphans, reserve
 from lakemarts.sources.tables import read_source
 
 
@@ -135,3 +137,13 @@ def stock_transfer_plan(spark: SparkSession, root: str, as_of=rules.INVENTORY_AS
 def billing_outliers(spark: SparkSession, root: str, k: float = 10.0) -> DataFrame:
     """Bills far out of line with others for the same treatment in the same department, for audit."""
     return billing.billing_outliers(read_source(spark, root, "hospital_bills"), k)
+
+
+def orphan_claim_candidates(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The bills that each claim without a bill most likely belongs to, so that clerks can repair it."""
+    return orphans.orphan_claim_candidates(*_bills_claims(spark, root), k)
+
+
+def claims_reserve(spark: SparkSession, root: str, as_of: datetime.date = datetime.date(2024, 12, 31)) -> DataFrame:
+    """Per billing month, what insurers were asked to pay so far and what is still to come."""
+    return reserve.claims_reserve(*_bills_claims(spark, root), as_of)
