@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemarts.operators import synthetic
+from lakemarts.operators import linked, synthetic
 from lakemarts.operators.records import union_all
-from lakemarts.session import join_path, work_dir
+from lakemarts.schemas import SOURCE_TABLES
+from lakemarts.session import join_path, run_concurrently, work_dir
 from lakemarts.sources.lake import write_table
-from lakemarts.sources.tables import read_source
+from lakemarts.sources.tables import read_source, table_path
 
 # Source table whose row count sets the size of each generated domain.
 SIZE_FROM = {
@@ -58,3 +59,18 @@ def synthetic_records(spark: SparkSession, root: str, seed: int = 42, out_dir: s
     return per_domain.rollup("domain").agg(F.sum("records").cast("long").alias("records")).select(
         F.coalesce("domain", F.lit("TOTAL")).alias("domain"), "records"
     )
+
+
+def linked_synthetic_sources(
+    spark: SparkSession, root: str, seed: int = 42, hot_one_in: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Write seven linked source tables as large as those in ``root``; how their keys and references spread.
+
+    ``out_dir`` can then be given to other jobs as their folder of source tables, apart from the
+    word list, which isn't generated. One row in ``hot_one_in`` has the same reference.
+    """
+    out_dir = out_dir or work_dir(spark, "linked_synthetic_sources")
+    counts = run_concurrently([lambda t=t: _size(spark, root, t) for t in SOURCE_TABLES])
+    tables = linked.linked_sources(spark, dict(zip(SOURCE_TABLES, counts)), seed, hot_one_in)
+    run_concurrently([lambda t=t: write_table(tables[t], table_path(out_dir, t)) for t in SOURCE_TABLES])
+    return linked.reference_groups({t: read_source(spark, out_dir, t) for t in SOURCE_TABLES})
