@@ -10,7 +10,7 @@ from lakemarts.operators.records import union_all
 from lakemarts.plans import analysis
 from lakemarts.schemas import SOURCE_TABLES, SOURCES
 from lakemarts.session import join_path, run_concurrently, work_dir
-from lakemarts.sources import lake, warehouse
+from lakemarts.sources import compaction, lake, warehouse
 from lakemarts.sources.tables import read_source
 
 DEFAULT_DATABASE = "lake_marts"
@@ -37,6 +37,27 @@ def lake_inventory(spark: SparkSession, root: str, lake_root: str | None = None)
     return lake.lake_inventory(spark, lake_root)
 
 
+def lake_compaction(spark: SparkSession, lake_root: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the seven raw-zone datasets, and report rows and files per dataset.
+
+    Returns ``(table_name, records, files_before, files_after, small_files)``; at most one file below
+    half of ``target_bytes`` is left. Read the datasets with ``compaction.read_dataset`` from then on.
+    """
+
+    def one(table: str) -> DataFrame:
+        path = lake.raw_dataset_path(lake_root, table)
+        before, _ = compaction.file_counts(spark, path, target_bytes)
+        compaction.compact(spark, path, target_bytes)
+        after, small = compaction.file_counts(spark, path, target_bytes)
+        return compaction.read_dataset(spark, path, SOURCES[table]).agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(table).alias("table_name"),
+            "records",
+            *[F.lit(n).cast("long").alias(c) for c, n in (("files_before", before), ("files_after", after), ("small_files", small))],
+        )
+
+    return union_all(run_concurrently([lambda t=t: one(t) for t in SOURCE_TABLES]))
+
+
 def _published(out: analysis.AnalysisOutput) -> dict[str, DataFrame]:
     return {t: out.results[r] for t, r in warehouse.WAREHOUSE_TABLES.items()}
 
