@@ -111,6 +111,25 @@ def test_rare_languages_have_bands_beside_common_ones(spark, model):
     assert set(fertility.learn_bands_from_labels(docs, labels, model, training_texts=1000)) == {"en", "xx"}
 
 
+def test_bands_come_from_every_good_text(spark, model, scratch):
+    """However many good texts a language has, none is left out (texts made up for the test)."""
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice(TOWN) for _ in range(draw.randint(50, 70))) for _ in range(400)]
+    rows = [(i, texts[i % 400] + f" {i}", "en") for i in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8).cache()
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    seen = []
+    learn = fertility._bands_around
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    labels.write.parquet(os.path.join(scratch, "labels.parquet"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fertility, "_bands_around", lambda measured, *tail: seen.append(measured.count()) or learn(measured, *tail))
+        fertility.learn_bands_from_labels(docs, labels, model)
+        assert fertility.rated_documents(spark, scratch).where("kept").count() > 23_000
+    assert seen == [24_000, 24_000]
+    docs.unpersist()
+
+
 def test_texts_without_a_language_are_judged_by_their_script(spark, model):
     draw = random.Random(7)
     town = lambda: " ".join(draw.choice(TOWN) for _ in range(80))
