@@ -121,6 +121,15 @@ def test_no_pair_at_the_threshold_is_missed(spark):
     assert all(5 * r.inter == 4 * r.union for r in found)
 
 
+def test_unrelated_word_sets_seldom_share_a_signature(spark):
+    """Made-up sets from a small vocabulary, as promotions have: few of all pairs may be compared."""
+    draw = random.Random(4)
+    rows = [(i, sorted(f"w{w}" for w in draw.sample(range(159), draw.randint(8, 24)))) for i in range(20_000)]
+    classes = spark.createDataFrame(rows, "class_id long, words array<string>").withColumn("n_words", F.size("words"))
+    shared = similarity._signatures(classes, Fraction(4, 5)).groupBy("signature").count()
+    assert shared.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 20_000
+
+
 def test_jobs_return_documented_columns(spark, testdata):
     root = os.path.join(testdata, "sf0.001")
     assert social.near_duplicate_posts(spark, root).columns == ["post_id_a", "post_id_b", "similarity"]
