@@ -19,10 +19,8 @@ def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of any length that pass the quality rules, in the bands learnt from ``labels``."""
-    model = fertility.read_model()
     labels = spark.read.parquet(join_path(sf_dir, "labels.parquet"))
-    bands = fertility.learn_bands_from_labels(docs, labels, model)
-    return fertility.good_documents(docs, model, bands, min_words=1)
+    return fertility.good_documents_by_labels(docs, labels, fertility.read_model(), min_words=1)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.llm.samples import bounded_by_language
 from lakemarts.llm.tokenizing import WordMemory, pack_ids, tokenizer_path
-from lakemarts.session import join_path, materialize
+from lakemarts.session import join_path, materialize, work_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -323,11 +323,35 @@ def good_documents(docs: DataFrame, model: bytes, bands: dict[str, Band], min_wo
     Texts with fewer than ``min_words`` words go, and so do null and empty ones if it is 1 or more.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
+    measured, name = _with_measures(docs, model)
+    return _kept(measured, name, bands, min_words)
+
+
+def _with_measures(docs: DataFrame, model: bytes) -> tuple[DataFrame, str]:
+    """``docs`` with the measures of each text in a further column, and the name of that."""
     name = "_measures"
     while name in docs.columns:
         name += "_"
-    rated = docs.withColumn(name, measures(F.col("text"), model))
-    return rated.where(judged(F.col(name), F.col("lang"), bands, min_words)[1]).drop(name)
+    return docs.withColumn(name, measures(F.col("text"), model)), name
+
+
+def _kept(measured: DataFrame, name: str, bands: dict[str, Band], min_words: int) -> DataFrame:
+    return measured.where(judged(F.col(name), F.col("lang"), bands, min_words)[1]).drop(name)
+
+
+def good_documents_by_labels(docs: DataFrame, labels: DataFrame, model: bytes, min_words: int = MIN_WORDS) -> DataFrame:
+    """:func:`good_documents` by bands learnt from all documents that ``labels`` call good.
+
+    Each text is measured once and stored with its measures. Only those are joined with the
+    labels, so that no text is shuffled.
+    """
+    spark = docs.sparkSession
+    measured, name = _with_measures(docs, model)
+    path = work_dir(spark, "measured")
+    measured.write.parquet(path)
+    stored = spark.read.schema(measured.schema).parquet(path)
+    good = stored.select("doc_id", "lang", F.col(name).alias("m")).join(_good_ids(labels), "doc_id", "left_semi")
+    return _kept(stored, name, _bands_around(good), min_words)
 
 
 def read_model(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:

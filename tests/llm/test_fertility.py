@@ -130,6 +130,23 @@ def test_bands_come_from_every_good_text(spark, model, scratch):
     docs.unpersist()
 
 
+def test_labels_are_joined_with_measures_not_with_texts(spark, model, capsys):
+    draw = random.Random(9)
+    rows = [(i, " ".join(draw.choice(TOWN) for _ in range(60)), "en") for i in range(300)] + [(300, "$ " * 60, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.range(300).selectExpr("id as doc_id", "1 as quality")
+    learn = fertility._bands_around
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fertility, "_bands_around", lambda measured, *tail: measured.explain() or learn(measured, *tail))
+        kept = fertility.good_documents_by_labels(docs, labels, model)
+    plan = capsys.readouterr().out
+    assert "doc_id" in plan and "text" not in plan
+    bands = fertility.learn_bands_from_labels(docs, labels, model)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == sorted(fertility.good_documents(docs, model, bands).collect())
+    assert kept.count() > 290 and kept.where("doc_id = 300").count() == 0
+
+
 def test_texts_without_a_language_are_judged_by_their_script(spark, model):
     draw = random.Random(7)
     town = lambda: " ".join(draw.choice(TOWN) for _ in range(80))
