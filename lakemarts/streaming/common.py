@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 # Delivery files taken into one micro-batch at most, so that a backfill comes in steps.
 MAX_FILES = 1_000
+# Tasks among which a stream deals the keys that it remembers, at least. A stream keeps the number it
+# began with, and the more rows a backfill has, the more memory each task takes.
+STATE_PARTITIONS = 96
 
 
 def read_deliveries(
@@ -64,9 +67,24 @@ def run(writer, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def run_to_end(writer) -> None:
     """Process everything available, then stop; raise if the query failed."""
-    q = run(writer, available_now=True)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    _finish(run(writer, available_now=True))
+
+
+def run_stateful_to_end(spark: SparkSession, writer) -> None:
+    """:func:`run_to_end` for a stream that remembers keys, in STATE_PARTITIONS tasks or more."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), STATE_PARTITIONS)))
+    try:
+        query = run(writer, available_now=True)  # copies the settings of the session
+    finally:
+        spark.conf.set(name, before)
+    _finish(query)

@@ -10,7 +10,7 @@ from lakemarts.functions import rules, text
 from lakemarts.operators.sentiment import utc_day
 from lakemarts.schemas import SOCIAL_POSTS
 from lakemarts.session import join_path
-from lakemarts.streaming.common import first_deliveries, read_deliveries, read_if_there, run_to_end
+from lakemarts.streaming.common import first_deliveries, read_deliveries, read_if_there, run_stateful_to_end, run_to_end
 
 LABELLED_COLUMNS = ["post_id", "brand", "user_name", "posted_at", "ingested_at", "sentiment"]
 
@@ -38,7 +38,8 @@ def post_sentiment_stream(
         batch.write.mode("overwrite").parquet(join_path(sink_dir, f"batch={batch_id}"))
 
     out = labelled_first_deliveries(spark, source_dir, lexicon)
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+    writer = out.writeStream.outputMode("update").foreachBatch(write)
+    run_stateful_to_end(spark, writer.option("checkpointLocation", checkpoint_dir))
 
 
 def read_labelled(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -95,10 +96,12 @@ def brand_sentiment_stream(
             fresh = fresh.unionByName(previous).groupBy("brand", "day", "sentiment").agg(
                 F.sum("posts").cast("long").alias("posts")
             )
-        fresh.coalesce(1).write.mode("overwrite").parquet(join_path(counts_path(out_dir), f"batch={batch_id}"))
+        # Not coalesced, which would have one task do the aggregation of all partitions.
+        fresh.repartition(1).write.mode("overwrite").parquet(join_path(counts_path(out_dir), f"batch={batch_id}"))
         batch.unpersist()
 
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(merge)
+    run_stateful_to_end(spark, writer.option("checkpointLocation", checkpoint_dir))
 
 
 COUNTS = (

@@ -11,6 +11,7 @@ import pytest
 from lakemarts.schemas import HOSPITAL_BILLS, INSURANCE_CLAIMS, SENTIMENT_LEXICON, SOCIAL_POSTS
 from lakemarts.streaming import claims as claim_streams
 from lakemarts.streaming import posts as post_streams
+from lakemarts.streaming.common import STATE_PARTITIONS
 
 T0 = dt.datetime(2024, 5, 1, 10, 0, 0)
 
@@ -74,6 +75,16 @@ def test_brand_sentiment_stream_counts_and_late_side_output(spark, scratch):
     assert [r.post_id for r in late] == [5]
 
 
+def test_remembered_posts_are_dealt_among_many_tasks(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _deliver(spark, src, 0, BATCH_1)
+    post_streams.brand_sentiment_stream(spark, os.path.join(src, "*"), _lexicon(spark), out, ckpt)
+    partitions = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert int(before) < STATE_PARTITIONS == len(partitions)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch):
     src, raw, ckpt = (os.path.join(scratch, x) for x in ("src", "raw", "ckpt"))
     _deliver(spark, src, 0, BATCH_1)
