@@ -130,6 +130,26 @@ def test_unrelated_word_sets_seldom_share_a_signature(spark):
     assert shared.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 20_000
 
 
+def test_variants_of_one_promotion_are_compared_as_a_crowd(spark, monkeypatch):
+    """Made-up variants of two promotions, with copies: whole results, while few pairs are looked up one by one."""
+    monkeypatch.setattr(similarity, "SLICE_POSTS", 250)
+    draw, t = random.Random(5), dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(700):
+        words = [f"{'xy'[i % 2]}{chr(97 + k)}" for k in range(24)]
+        for _ in range(draw.randint(0, 2)):
+            words[draw.randrange(24)] = "z" + "".join(draw.choices("abcdefghijkl", k=2))
+        rows.append((i, "b", "web", None, "u", " ".join(words), t, t, None))
+    posts = spark.createDataFrame(rows, SOCIAL_POSTS)
+    assert _check(spark, posts) > 20_000
+    classes, _ = similarity.word_set_classes(similarity.distinct_post_words(posts))
+    found = similarity.similar_classes(classes)
+    assert found.count() == found.select("class_a", "class_b").distinct().count() > 10_000
+    signed, crowds = similarity._shared_signatures(classes, Fraction(4, 5))
+    assert crowds.count() > 300
+    assert signed.groupBy("signature").count().agg(F.max("count")).first()[0] <= similarity.CROWD_SETS
+
+
 def test_jobs_return_documented_columns(spark, testdata):
     root = os.path.join(testdata, "sf0.001")
     assert social.near_duplicate_posts(spark, root).columns == ["post_id_a", "post_id_b", "similarity"]
